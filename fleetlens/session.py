@@ -44,3 +44,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module) -> None:
+    """Pickle ``module``'s functions by value so executors need not install the package.
+
+    Used for the few modules whose functions run inside Python workers
+    (isolation-forest growing and scoring, Holt-Winters fits).  Such modules
+    import only NumPy and pandas at top level.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass  # already registered
