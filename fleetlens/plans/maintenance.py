@@ -41,8 +41,25 @@ HEALTH_COLUMNS = (
 )
 
 
-def vehicle_latest_snapshot(maintenance: DataFrame) -> DataFrame:
-    """Latest record per bus (greatest date, then greatest id) plus record_count."""
+# Columns of the latest record each per-bus report reads (the snapshot carries
+# whole rows through its aggregate, so pruning happens before it).
+HEALTH_INPUTS = (*HEALTH_COLUMNS, "maintenance_priority", "days_to_service")
+SERVICE_INPUTS = (
+    "fleet_id", "fleet_type", "bus_class", "km_since_service", "days_to_service", "health_score", "risk_score",
+    "downtime_hours", "recurring_issue", "maintenance_priority", "action_recommendation",
+)
+KIR_INPUTS = ("fleet_id", "kir_expiry_date", "days_to_kir_expiry", "kir_status", "inspection_result",
+              "action_recommendation")
+
+
+def vehicle_latest_snapshot(maintenance: DataFrame, columns=None) -> DataFrame:
+    """Latest record per bus (greatest date, then greatest id) plus record_count.
+
+    ``columns`` limits the carried columns to those a report reads.
+    """
+    if columns:
+        keep = dict.fromkeys(["maintenance_id", "date", "fleet_id", *columns])
+        maintenance = maintenance.select(*keep)
     return latest_by_key(maintenance, "fleet_id", ["date", "maintenance_id"], count_as="record_count")
 
 
@@ -231,8 +248,8 @@ def fleet_alert_digest(snapshot: DataFrame) -> DataFrame:
 # ---- jobs ---------------------------------------------------------------------------------
 
 
-def _snapshot(spark: SparkSession, source: str) -> DataFrame:
-    return vehicle_latest_snapshot(load_table(spark, source, "maintenance"))
+def _snapshot(spark: SparkSession, source: str, columns=None) -> DataFrame:
+    return vehicle_latest_snapshot(load_table(spark, source, "maintenance"), columns)
 
 
 def vehicle_latest_snapshot_job(spark: SparkSession, source: str) -> DataFrame:
@@ -240,11 +257,11 @@ def vehicle_latest_snapshot_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fleet_health_rule_job(spark: SparkSession, source: str) -> DataFrame:
-    return fleet_health_rule(_snapshot(spark, source))
+    return fleet_health_rule(_snapshot(spark, source, HEALTH_INPUTS))
 
 
 def service_priority_job(spark: SparkSession, source: str) -> DataFrame:
-    return service_priority(_snapshot(spark, source))
+    return service_priority(_snapshot(spark, source, SERVICE_INPUTS))
 
 
 def spare_part_stock_status_job(spark: SparkSession, source: str) -> DataFrame:
@@ -252,12 +269,12 @@ def spare_part_stock_status_job(spark: SparkSession, source: str) -> DataFrame:
 
 
 def kir_certificate_status_job(spark: SparkSession, source: str) -> DataFrame:
-    return kir_certificate_status(_snapshot(spark, source))
+    return kir_certificate_status(_snapshot(spark, source, KIR_INPUTS))
 
 
 def sparepart_kir_alerts_job(spark: SparkSession, source: str) -> DataFrame:
     m = load_table(spark, source, "maintenance")
-    return sparepart_kir_alerts(spare_part_stock_status(m), kir_certificate_status(vehicle_latest_snapshot(m)))
+    return sparepart_kir_alerts(spare_part_stock_status(m), kir_certificate_status(vehicle_latest_snapshot(m, KIR_INPUTS)))
 
 
 def fleet_status_rule_agreement_job(spark: SparkSession, source: str) -> DataFrame:
@@ -265,4 +282,4 @@ def fleet_status_rule_agreement_job(spark: SparkSession, source: str) -> DataFra
 
 
 def fleet_alert_digest_job(spark: SparkSession, source: str) -> DataFrame:
-    return fleet_alert_digest(_snapshot(spark, source))
+    return fleet_alert_digest(_snapshot(spark, source, HEALTH_INPUTS + SERVICE_INPUTS + KIR_INPUTS))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import finite_or_null, lower_is_not, parse_day_text, sum_or_zero
 from fleetlens.plans.finance import profitability_status
-from fleetlens.plans.maintenance import fleet_health_rule, vehicle_latest_snapshot
+from fleetlens.plans.maintenance import HEALTH_INPUTS, fleet_health_rule, vehicle_latest_snapshot
 from fleetlens.plans.operations import high_delay
 from fleetlens.sources.tables import load_tables
 
@@ -55,7 +55,7 @@ def vehicle_delay_vs_health(trips: DataFrame, maintenance: DataFrame) -> DataFra
             F.count_if(high_delay()).alias("high_delay_count"),
         )
     )
-    health = fleet_health_rule(vehicle_latest_snapshot(maintenance)).select(
+    health = fleet_health_rule(vehicle_latest_snapshot(maintenance, HEALTH_INPUTS)).select(
         "fleet_id", "health_score", "risk_score", "predicted_fleet_status"
     )
     return delays.join(health, "fleet_id", "left")

@@ -114,7 +114,10 @@ def operations_family(trips: DataFrame, method: str = "auto", seed: int = 42) ->
 def fleet_family(maint: DataFrame, method: str = "auto", seed: int = 42) -> Family:
     """Fleet health, service priority and alerts from one read of maintenance."""
     spark = maint.sparkSession
-    snapshot = materialize(maintenance.vehicle_latest_snapshot(maint))
+    needed = maintenance.HEALTH_INPUTS + maintenance.SERVICE_INPUTS + maintenance.KIR_INPUTS
+    if method != "rule":
+        needed = needed + fleet_model.FEATURES
+    snapshot = materialize(maintenance.vehicle_latest_snapshot(maint, needed))
     if method == "rule":
         health, acc, branch = maintenance.fleet_health_rule(snapshot), None, "rule"
     else:
