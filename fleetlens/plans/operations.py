@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import band, clip_lower, finite_or_null, mode_of, round_half_even, sum_or_zero
 from fleetlens.operators import text
+from fleetlens.operators.ranking import global_row_number
 from fleetlens.operators.scaling import percentile_score
 from fleetlens.operators.timeseries import (
     fill_daily_gaps,
@@ -175,12 +176,10 @@ def summarize_delay_risk(scored: DataFrame) -> DataFrame:
         round_half_even("avg_delay_minutes", 12).desc_nulls_last(),
         *[F.col(k).asc() for k in DELAY_KEYS],
     ]
-    return agg.withColumns(
-        {
-            "risk_rank": F.row_number().over(Window.orderBy(*order)).cast("bigint"),
-            "risk_category": band("avg_delay_risk_probability", RISK_EDGES, RISK_LABELS),
-        }
-    )
+    # One group per route, slot and bus grows with the fleet: number the groups
+    # with a range-partitioned global row number instead of a one-task window.
+    ranked = global_row_number(agg, order, out="risk_rank")
+    return ranked.withColumn("risk_category", band("avg_delay_risk_probability", RISK_EDGES, RISK_LABELS))
 
 
 def delay_risk_rule(trips: DataFrame) -> DataFrame:
