@@ -1,8 +1,10 @@
 """Family runs and the whole batch: nine reports, their metrics, manifest and files.
 
-Each family reads its table once.  Shared intermediate results (the per-bus
-latest snapshot, the scored finance rows) are checkpointed once and read by
-every report that needs them.  A family returns its reports as lazy
+Each family scans its table with the columns each report needs (re-reading
+Parquet is cheaper than copying a fact table).  Shared intermediate results
+that are small or expensive (the per-bus latest snapshot, the scored finance
+rows, the dense daily series) are checkpointed once and read by every report
+that needs them.  A family returns its reports as lazy
 DataFrames plus one metric row per report; writing is a separate step.
 """
 
@@ -87,7 +89,6 @@ def _union(frames):
 def operations_family(trips: DataFrame, method: str = "auto", seed: int = 42) -> Family:
     """Forecast, delay risk and feedback clusters from one read of trips."""
     spark = trips.sparkSession
-    trips = materialize(trips)
     if method == "rule":
         forecast, mape, n_hw = operations.forecast_demand_rule(trips), None, 0
         delay = operations.delay_risk_rule(trips)
@@ -140,7 +141,6 @@ def fleet_family(maint: DataFrame, method: str = "auto", seed: int = 42) -> Fami
 
 def finance_family(fin: DataFrame, method: str = "auto", seed: int = 42) -> Family:
     """Settlement reconciliation, route profitability and budget anomalies."""
-    fin = materialize(fin)
     recon = finance.settlement_recon(fin)
     profit = finance.route_profitability(fin)
     if method == "rule":

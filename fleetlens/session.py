@@ -12,6 +12,22 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings these jobs are written for.  The cluster owner applies them
+# when building the session; the library itself never changes session state.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if needed."""
     sc = spark.sparkContext
