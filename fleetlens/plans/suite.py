@@ -218,9 +218,11 @@ def run_all_reports_quarantined(spark: SparkSession, source: str, out_dir: str,
     valid, extra = {}, {}
     for name in TABLE_NAMES:
         q = quarantine(tables[name], name)
-        valid[name] = materialize(q.valid)
         extra[f"quarantine_{name}"] = q.rejected
-        valid[name].write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/valid/{name}.parquet")
+        # The written valid table is both an output and the reports' input.
+        path = f"{out_dir.rstrip('/')}/valid/{name}.parquet"
+        q.valid.write.mode("overwrite").parquet(path)
+        valid[name] = spark.read.schema(tables[name].schema).parquet(path)
     metrics, _ = run_families(spark, valid, source, out_dir, method, extra=extra)
     return metrics.orderBy("info_code")
 
