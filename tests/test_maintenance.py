@@ -26,6 +26,7 @@ def test_matches_reference_sql(spark, name, scale):
 
 
 def test_rule_examples(spark):
+    # Made-up inspection records for the test.
     df = spark.createDataFrame(
         [(95.0, 5, None, 30), (90.3, 5, "Catatan Ringan", 30), (80.0, 10, " Lulus", 30),
          (80.0, 10, "LULUS", 30), (80.0, 10, "lulus", 5), (float("nan"), 10, "lulus", 30)],
@@ -37,6 +38,7 @@ def test_rule_examples(spark):
 
 
 def test_kir_examples(spark):
+    # Made-up certificate states for the test.
     df = spark.createDataFrame(
         [("AKTIF", 0), ("AKTIF", 30), ("AKTIF", 31), ("Segera Habis", 26), (None, 100)],
         "kir_status string, days_to_kir_expiry long",
@@ -46,6 +48,7 @@ def test_kir_examples(spark):
 
 
 def test_stock_detail_example(spark):
+    # Made-up stock readings of one part for the test.
     df = spark.createDataFrame(
         [("P1", "Part", "Rem", 0, 10, 30, "Critical"), ("P1", "Part", "Rem", 46, 10, 30, "critical"),
          ("P1", "Part", "Rem", 24, 10, 30, "Aman"), ("P1", "Part", "Rem", 23, 10, 30, "Aman")],
