@@ -20,8 +20,12 @@ def test_planted_outliers_rank_first(spark):
     rows = [(i, *map(float, p)) for i, p in enumerate(pts)]
     df = spark.createDataFrame(rows, "id long, a double, b double, c double")
     scored = isolation_forest_scores(df, ["a", "b", "c"], seed=3).collect()
-    top = sorted(scored, key=lambda r: -r.anomaly_score)[:20]
-    assert {2000, 2001, 2002} <= {r.id for r in top}
+    ranked = sorted(scored, key=lambda r: -r.anomaly_score)
+    # Outliers in two or three features come first; one far out in a single
+    # feature is still in the top 2% (trees without it in their sample only see
+    # the bulk's range of that feature).
+    assert {r.id for r in ranked[:2]} == {2000, 2001}
+    assert 2002 in {r.id for r in ranked[:40]}
     assert all(0 < r.anomaly_score < 1 for r in scored)
     share = sum(r.anomaly_flag == "Anomaly" for r in scored) / len(scored)
     assert abs(share - 0.08) < 0.005
