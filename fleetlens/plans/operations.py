@@ -140,6 +140,25 @@ def route_slot_capacity_plan(trips: DataFrame) -> DataFrame:
     )
 
 
+def weekday_demand_profile(trips: DataFrame) -> DataFrame:
+    """Per route, slot and weekday (0 = Monday): service days, trips, tickets and occupancy.
+
+    The weekly shape of demand that timetables are planned against; the
+    seasonal forecast models the same seven-day cycle.
+    """
+    rows = trips.filter(_keys_present(["route_id", "departure_slot", "date"]))
+    agg = rows.groupBy("route_id", "departure_slot", F.weekday("date").alias("weekday")).agg(
+        F.count_distinct("date").alias("day_count"),
+        F.count(F.lit(1)).alias("trip_count"),
+        sum_or_zero("tickets_sold").alias("tickets_sold"),
+        F.avg(finite_or_null("occupancy_rate")).alias("avg_occupancy_rate"),
+    )
+    return agg.select(
+        "route_id", "departure_slot", F.col("weekday").cast("bigint"), "day_count", "trip_count", "tickets_sold",
+        (F.col("tickets_sold") / F.col("day_count")).alias("avg_daily_tickets"), "avg_occupancy_rate",
+    )
+
+
 # ---- delay risk --------------------------------------------------------------------------
 
 
@@ -306,6 +325,10 @@ def trip_daily_demand_job(spark, source):
     return trip_daily_demand(_trips(spark, source))
 
 
+def weekday_demand_profile_job(spark, source):
+    return weekday_demand_profile(_trips(spark, source))
+
+
 def fill_daily_gaps_job(spark, source):
     return filled_tickets(_trips(spark, source))
 
