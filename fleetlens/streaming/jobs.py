@@ -115,17 +115,24 @@ def trips_stream_daily_demand(spark: SparkSession, source: str, state_dir: str |
     return job.daily()
 
 
+def backfill_by_month(rows: DataFrame, month_of, table: KeyedLog) -> None:
+    """Merge ``rows`` into ``table`` as one batch per calendar month of ``month_of``.
+
+    All months are merged in one job (a partitioned write of each month's
+    latest version per key), which leaves the same table as merging the months
+    one after another, in any order.
+    """
+    table.merge_batches(rows.withColumn("_month", F.date_format(month_of, "yyyyMM").cast("long")), "_month")
+
+
 def trips_upsert_merge(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
-    """Merge trips cut into batches by recorded_at month into a keyed target table."""
+    """Merge trips, cut into batches by month of arrival, into a table keyed by operational_id."""
     from fleetlens.sources.tables import load_table
 
+    state = (state_dir or work_dir(spark, "trips_upsert_merge")).rstrip("/")
     trips = load_table(spark, source, "trips")
-    table = KeyedLog(spark, f"{state_dir or work_dir(spark, 'trips_upsert_merge')}", TRIPS, "operational_id",
-                     ["recorded_at"])
-    months = [r[0] for r in trips.select(F.date_format("recorded_at", "yyyy-MM").alias("m")).distinct().collect()]
-    for m in sorted(months):  # one batch per month of arrival: a few dozen names at most per year
-        batch = trips.filter(F.date_format("recorded_at", "yyyy-MM") == m).filter(_trips_valid(trips))
-        table.merge(batch, m.replace("-", ""))
+    table = KeyedLog(spark, state, TRIPS, "operational_id", ["recorded_at"])
+    backfill_by_month(trips.filter(_trips_valid(trips)), F.col("recorded_at"), table)
     return table.write_snapshot().select(
         "operational_id", "date", "route_id", "route_name", "departure_slot", "fleet_id", "tickets_sold",
         "delay_minutes", "recorded_at",
@@ -173,15 +180,13 @@ def kir_alert_stream(spark: SparkSession, source: str, state_dir: str | None = N
 
 
 def vehicle_snapshot_merge(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
-    """Merge maintenance cut into monthly batches into a per-bus latest-record table."""
+    """Merge maintenance, cut into monthly batches, into a per-bus latest-record table."""
     from fleetlens.sources.tables import load_table
 
+    state = (state_dir or work_dir(spark, "vehicle_snapshot_merge")).rstrip("/")
     m = load_table(spark, source, "maintenance").filter(F.col("fleet_id").isNotNull() & F.col("date").isNotNull())
-    table = KeyedLog(spark, state_dir or work_dir(spark, "vehicle_snapshot_merge"), MAINTENANCE, "fleet_id",
-                     ["date", "maintenance_id"])
-    months = [r[0] for r in m.select(F.date_format("date", "yyyy-MM")).distinct().collect()]
-    for mo in sorted(months):  # a few dozen monthly batches
-        table.merge(m.filter(F.date_format("date", "yyyy-MM") == mo), mo.replace("-", ""))
+    table = KeyedLog(spark, state, MAINTENANCE, "fleet_id", ["date", "maintenance_id"])
+    backfill_by_month(m, F.col("date"), table)
     return table.write_snapshot().select(
         "fleet_id", "maintenance_id", "date", "health_score", "risk_score", "days_to_service",
         "days_to_kir_expiry", "kir_status",

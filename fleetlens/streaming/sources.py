@@ -66,6 +66,24 @@ class KeyedLog:
         latest = latest_by_key(batch.select(*self.schema.fieldNames()), self.key, self.order)
         write_batch(latest, f"{self.root}/log", batch_id)
 
+    def merge_batches(self, rows: DataFrame, batch_col: str) -> None:
+        """Merge many batches at once: ``batch_col`` names each row's batch.
+
+        Equivalent to calling :meth:`merge` per batch, as one job: each batch's
+        latest version per key lands in that batch's folder, and dynamic
+        partition overwrite replaces only the folders of the batches given.
+        """
+        latest = latest_by_key(
+            rows.select(*self.schema.fieldNames(), F.col(batch_col).alias("batch_id")),
+            [self.key, "batch_id"], self.order,
+        )
+        (
+            latest.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{self.root}/log")
+        )
+
     def read(self) -> DataFrame:
         log = read_log(self.spark, f"{self.root}/log", self.schema)
         return latest_by_key(log.select(*self.schema.fieldNames()), self.key, self.order)

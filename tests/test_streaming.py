@@ -125,3 +125,16 @@ def test_merges_are_idempotent_and_match_the_stream(spark, scratch):
     table.merge(m.filter(late), 2)
     cols = ["fleet_id", "maintenance_id", "date"]
     assert rows(table.read(), cols) == rows(vehicle_latest_snapshot(m), cols)
+
+
+def test_merging_all_batches_at_once_equals_one_by_one(spark, scratch):
+    m = load_table(spark, sf_dir("sf0.001"), "maintenance").filter("fleet_id is not null and date is not null")
+    month = F.date_format("date", "yyyyMM").cast("long")
+    together = jobs.KeyedLog(spark, os.path.join(scratch, "t"), m.schema, "fleet_id", ["date", "maintenance_id"])
+    together.merge_batches(m.withColumn("_m", month), "_m")
+    together.merge_batches(m.withColumn("_m", month).filter("_m = 202503"), "_m")  # a batch merged again
+    one = jobs.KeyedLog(spark, os.path.join(scratch, "o"), m.schema, "fleet_id", ["date", "maintenance_id"])
+    for r in m.select(month.alias("b")).distinct().collect():
+        one.merge(m.filter(month == r.b), r.b)
+    cols = ["fleet_id", "maintenance_id", "date"]
+    assert rows(together.read(), cols) == rows(one.read(), cols) == rows(vehicle_latest_snapshot(m), cols)
