@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.session import spread_for_cpu
+
 
 def latest_by_key(
     df: DataFrame,
@@ -34,7 +36,8 @@ def latest_by_key(
     aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.filter(valid).groupBy(*keys).agg(*aggs)
+    # The partial aggregate sorts whole rows: give it every core on small inputs.
+    out = spread_for_cpu(df.filter(valid)).groupBy(*keys).agg(*aggs)
     select = [F.col(f"_latest.{c}").alias(c) for c in cols]
     if count_as:
         select.append(F.col(count_as))

@@ -21,6 +21,7 @@ from fleetlens.operators.timeseries import (
     series_profile,
     with_overall_mape,
 )
+from fleetlens.session import spread_for_cpu
 from fleetlens.sources.tables import load_table
 
 SERIES_KEYS = ("route_id", "route_name", "departure_slot")
@@ -246,7 +247,7 @@ def distinct_buses_per_route_approx(trips: DataFrame, lg_config_k: int = 14) ->
 
 def kept_feedback(trips: DataFrame) -> DataFrame:
     """Trips whose feedback has a visible character (texts are not trimmed)."""
-    return trips.filter(text.has_visible_text(F.col("feedback_text_clean")))
+    return spread_for_cpu(trips).filter(text.has_visible_text(F.col("feedback_text_clean")))
 
 
 def _category_words(kept: DataFrame) -> DataFrame:
