@@ -89,3 +89,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` into the session's shuffle partition count.
+
+    Used before checkpointing a model's training set, which is read once per
+    tree level or k-means iteration: even partitions keep every pass parallel.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(n, df.sparkSession.sparkContext.defaultParallelism))
