@@ -1,6 +1,7 @@
 """Reading the input tables with declared schemas and deriving their day column.
 
-Each table lives at ``<source>/<name>.parquet`` (a file or a folder of files).
+Each table lives at ``<source>/<name>.parquet`` (a file or a folder of files),
+or ``<source>/<name>.csv`` with a header row when read with ``fmt="csv"``.
 Reads are lazy; only the Parquet footers are touched to check the columns, so
 filters and projections downstream still reach the scan.
 """
@@ -22,12 +23,14 @@ class MissingInputError(ValueError):
     """Raised once, naming every missing table and column."""
 
 
-def table_path(source: str, name: str) -> str:
-    return f"{source.rstrip('/')}/{name}.parquet"
+def table_path(source: str, name: str, fmt: str = "parquet") -> str:
+    return f"{source.rstrip('/')}/{name}.{fmt}"
 
 
-def _present_columns(spark: SparkSession, path: str) -> list[str] | None:
+def _present_columns(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str] | None:
     try:
+        if fmt == "csv":
+            return spark.read.option("header", True).csv(path).columns
         return spark.read.parquet(path).columns
     except Exception as exc:  # a missing path surfaces as an analysis error
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -35,11 +38,11 @@ def _present_columns(spark: SparkSession, path: str) -> list[str] | None:
         raise
 
 
-def missing_inputs(spark: SparkSession, source: str, names: Iterable[str]) -> list[str]:
+def missing_inputs(spark: SparkSession, source: str, names: Iterable[str], fmt: str = "parquet") -> list[str]:
     """Human-readable list of absent tables and absent declared columns."""
     problems = []
     for name in names:
-        present = _present_columns(spark, table_path(source, name))
+        present = _present_columns(spark, table_path(source, name, fmt), fmt)
         if present is None:
             problems.append(f"table {name} is missing")
             continue
@@ -49,19 +52,30 @@ def missing_inputs(spark: SparkSession, source: str, names: Iterable[str]) -> li
     return problems
 
 
+def _read(spark: SparkSession, source: str, name: str, fmt: str) -> DataFrame:
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "csv":
+        # Header-mapped columns; unparseable values become null instead of failing the job.
+        return (
+            reader.option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
+            .option("escape", '"').option("multiLine", True).csv(table_path(source, name, fmt))
+        )
+    return reader.parquet(table_path(source, name, fmt))
+
+
 def load_tables(
-    spark: SparkSession, source: str, names: Iterable[str] = TABLE_NAMES
+    spark: SparkSession, source: str, names: Iterable[str] = TABLE_NAMES, fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Read the named tables with their declared schemas.
+    """Read the named tables with their declared schemas (``fmt`` 'parquet' or 'csv').
 
     Fails with one :class:`MissingInputError` naming every missing table or
     column instead of silently filling absent columns with nulls.
     """
     names = list(names)
-    problems = missing_inputs(spark, source, names)
+    problems = missing_inputs(spark, source, names, fmt)
     if problems:
         raise MissingInputError("; ".join(problems))
-    return {n: spark.read.schema(SCHEMAS[n]).parquet(table_path(source, n)) for n in names}
+    return {n: _read(spark, source, n, fmt) for n in names}
 
 
 def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
