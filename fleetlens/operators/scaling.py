@@ -1,9 +1,9 @@
 """Whole-column statistics applied row by row (min-max, z-score, percentile score).
 
-Each operator computes its statistics in ONE aggregate over the input and
-attaches the single resulting row with a broadcast cross join: the broadcast
-side is always exactly one row, so its size is bounded by construction and the
-fact table is never shuffled or pulled into an unpartitioned window.
+Each operator computes its statistics in ONE aggregate over the input (a
+partial aggregate per partition, then one row) and applies them to every row
+as literals: the fact table is never shuffled, joined or pulled into an
+unpartitioned window.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import numeric_or_zero
 
 
-def _attach(df: DataFrame, stats: DataFrame) -> DataFrame:
-    return df.crossJoin(F.broadcast(stats))
+def attach_statistics(df: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add the columns of the one-row ``stats`` to every row of ``df`` as literals."""
+    row = stats.first()
+    return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in stats.schema.fields})
 
 
 def min_max_0_100(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
@@ -30,7 +32,7 @@ def min_max_0_100(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     aggs = []
     for k in exprs:
         aggs += [F.min(f"_mm_{k}").alias(f"_lo_{k}"), F.max(f"_mm_{k}").alias(f"_hi_{k}")]
-    out = _attach(tmp, tmp.agg(*aggs))
+    out = attach_statistics(tmp, tmp.agg(*aggs))
     scaled = {}
     for k in exprs:
         x, lo, hi = F.col(f"_mm_{k}"), F.col(f"_lo_{k}"), F.col(f"_hi_{k}")
@@ -48,7 +50,7 @@ def z_scores(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     aggs = []
     for k in exprs:
         aggs += [F.avg(f"_z_{k}").alias(f"_mu_{k}"), F.stddev_pop(f"_z_{k}").alias(f"_sd_{k}")]
-    out = _attach(tmp, tmp.agg(*aggs))
+    out = attach_statistics(tmp, tmp.agg(*aggs))
     z = {}
     for k in exprs:
         x, mu, sd = F.col(f"_z_{k}"), F.col(f"_mu_{k}"), F.col(f"_sd_{k}")
@@ -85,7 +87,7 @@ def percentile_score(
     )
     ratio = F.col("_ps_v") / divisor
     return (
-        _attach(tmp, stats)
+        attach_statistics(tmp, stats)
         .withColumn(out, F.when(ratio > 1, F.lit(1.0)).otherwise(ratio))
         .drop("_ps_v", "_ps_q", "_ps_max")
     )
