@@ -1,9 +1,12 @@
 """Whole-column statistics applied row by row (min-max, z-score, percentile score).
 
 Each operator computes its statistics in ONE aggregate over the input (a
-partial aggregate per partition, then one row) and applies them to every row
-as literals: the fact table is never shuffled, joined or pulled into an
-unpartitioned window.
+partial aggregate per partition, then one row) and attaches that single row
+to every input row with a broadcast: the broadcast side is exactly one row, so
+its size is bounded by construction, no pairs are formed, and the fact table
+is never shuffled or pulled into an unpartitioned window.  The plan stays
+lazy, so an expensive input (a snapshot aggregate) is computed once and its
+exchange reused by both branches.
 """
 
 from __future__ import annotations
@@ -17,9 +20,8 @@ from fleetlens.functions.columns import numeric_or_zero
 
 
 def attach_statistics(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Add the columns of the one-row ``stats`` to every row of ``df`` as literals."""
-    row = stats.first()
-    return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in stats.schema.fields})
+    """Add the columns of the one-row aggregate ``stats`` to every row of ``df``."""
+    return df.crossJoin(F.broadcast(stats))
 
 
 def min_max_0_100(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
