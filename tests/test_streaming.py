@@ -138,3 +138,17 @@ def test_merging_all_batches_at_once_equals_one_by_one(spark, scratch):
         one.merge(m.filter(month == r.b), r.b)
     cols = ["fleet_id", "maintenance_id", "date"]
     assert rows(together.read(), cols) == rows(one.read(), cols) == rows(vehicle_latest_snapshot(m), cols)
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    m = load_table(spark, sf_dir("sf0.001"), "maintenance").filter("fleet_id is not null and date is not null")
+    month = F.date_format("date", "yyyyMM").cast("long")
+    table = jobs.KeyedLog(spark, os.path.join(scratch, "k"), m.schema, "fleet_id", ["date", "maintenance_id"])
+    early = m.withColumn("_m", month).filter("_m < 202509")
+    late = m.withColumn("_m", month).filter("_m >= 202509")
+    table.merge_batches(early, "_m")
+    assert table.compact()
+    table.merge_batches(late, "_m")
+    cols = ["fleet_id", "maintenance_id", "date"]
+    assert rows(table.read(), cols) == rows(vehicle_latest_snapshot(m), cols)
+    assert table.compact() and rows(table.read(), cols) == rows(vehicle_latest_snapshot(m), cols)
