@@ -160,6 +160,28 @@ def weekday_demand_profile(trips: DataFrame) -> DataFrame:
     )
 
 
+def bus_daily_utilisation(trips: DataFrame) -> DataFrame:
+    """Per bus and service day: trips, routes served, tickets, seats offered and load factor.
+
+    ``load_factor`` is tickets over seats offered (seat capacity summed over
+    the day's trips), null when no seats were recorded; idle days have no row.
+    """
+    agg = (
+        trips.filter(F.col("fleet_id").isNotNull() & F.col("date").isNotNull())
+        .groupBy("fleet_id", "date")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.count_distinct("route_id").alias("route_count"),
+            sum_or_zero("tickets_sold").alias("tickets_sold"),
+            sum_or_zero("capacity_seats").alias("seats_offered"),
+        )
+    )
+    return agg.withColumn(
+        "load_factor",
+        F.when(F.col("seats_offered") > 0, F.col("tickets_sold") / F.col("seats_offered")),
+    )
+
+
 # ---- delay risk --------------------------------------------------------------------------
 
 
@@ -326,6 +348,10 @@ def trip_daily_demand_job(spark, source):
     return trip_daily_demand(_trips(spark, source))
 
 
+def bus_daily_utilisation_job(spark, source):
+    return bus_daily_utilisation(_trips(spark, source))
+
+
 def weekday_demand_profile_job(spark, source):
     return weekday_demand_profile(_trips(spark, source))
 

@@ -8,6 +8,7 @@ from fleetlens.plans.reference_sql import reference_sql
 JOBS = {
     "trip_daily_demand": op.trip_daily_demand_job,
     "weekday_demand_profile": op.weekday_demand_profile_job,
+    "bus_daily_utilisation": op.bus_daily_utilisation_job,
     "fill_daily_gaps": op.fill_daily_gaps_job,
     "forecast_eligibility": op.forecast_eligibility_job,
     "forecast_demand_rule": op.forecast_demand_rule_job,
