@@ -1,4 +1,4 @@
-"""Declared schemas of the three input tables and their validation contracts.
+"""Declared schemas of the three input tables and their validation rules.
 
 The tables are read with these schemas rather than inferred ones, so a
 changed upstream export fails loudly instead of silently shifting types.
