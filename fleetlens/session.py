@@ -97,5 +97,6 @@ def balanced(df: DataFrame) -> DataFrame:
     Used before checkpointing a model's training set, which is read once per
     tree level or k-means iteration: even partitions keep every pass parallel.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "0")
+    n = int(setting) if str(setting).isdigit() else 0
     return df.repartition(max(n, df.sparkSession.sparkContext.defaultParallelism))
