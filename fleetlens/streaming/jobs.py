@@ -63,16 +63,15 @@ class TripsIngest:
         if self.with_daily:
             incoming = latest_by_key(valid, "operational_id", ["recorded_at"])
             before = self._state_before(batch_id)
-            touched = incoming.select(*DAILY_KEYS).unionByName(
-                before.join(incoming.select("operational_id"), "operational_id", "left_semi").select(*DAILY_KEYS)
-            ).distinct()
-        self.table.merge(valid, batch_id)
-        if self.with_daily:
-            current = self._state_before(batch_id + 1)
+            replaced = before.join(incoming.select("operational_id"), "operational_id", "left_semi")
+            touched = incoming.select(*DAILY_KEYS).unionByName(replaced.select(*DAILY_KEYS)).distinct()
+            # State after this batch: the state before it with the batch's versions merged in.
+            current = latest_by_key(before.unionByName(incoming), "operational_id", ["recorded_at"])
             rows = current.join(touched.select("date").distinct(), "date", "left_semi")
             fresh = trip_daily_demand(rows).join(touched, list(DAILY_KEYS), "right")
             # A touched day that lost all its trips is written with zero trips.
             write_batch(fresh.withColumn("_batch", F.lit(batch_id)), f"{self.state}/daily", batch_id)
+        self.table.merge(valid, batch_id)
 
     def _state_before(self, batch_id: int) -> DataFrame:
         log = read_log(self.spark, f"{self.state}/trips/log", with_batch_id(TRIPS))
