@@ -18,7 +18,7 @@ prof AS (
          COUNT(*) >= 28 AND MIN(tickets_sold) <> MAX(tickets_sold) AS eligible
   FROM filled GROUP BY ALL),
 tail AS (
-  SELECT f.route_id, f.route_name, f.departure_slot, AVG(f.tickets_sold) AS fc
+  SELECT f.route_id, f.route_name, f.departure_slot, list_reduce(list(f.tickets_sold ORDER BY f.date), lambda x, y: x + y) / COUNT(*) AS fc
   FROM filled f JOIN prof p USING (route_id, route_name, departure_slot)
   WHERE p.last_date - f.date < 7
   GROUP BY ALL),
