@@ -41,3 +41,26 @@ def test_zscore_example(spark):
     )
     got = {r.finance_id: r.usage_z for r in finance.budget_zscore_scores(df).collect()}
     assert got == {1: -1.0, 2: 1.0}
+
+
+def test_lenient_day_parsing_edge_cases(spark):
+    import datetime as dt
+
+    from fleetlens.functions.columns import parse_day_text
+
+    # Made-up date texts in the layouts and junk the exports carry.
+    cases = [
+        ("2026-03-14", dt.date(2026, 3, 14)),
+        ("  2025-01-05", dt.date(2025, 1, 5)),
+        ("2025-07-03 02:28:00", dt.date(2025, 7, 3)),
+        ("29/04/2026", dt.date(2026, 4, 29)),
+        ("31/02/2026", None),
+        ("2026-02-30", None),
+        ("N/A", None),
+        ("tgl?", None),
+        ("", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "date string")
+    got = [r[0] for r in df.select(parse_day_text("date")).collect()]
+    assert got == [want for _, want in cases]
