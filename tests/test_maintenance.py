@@ -58,3 +58,13 @@ def test_stock_detail_example(spark):
     row = mt.spare_part_stock_status(df).collect()[0]
     assert row.alert_detail == "Stock min 0; avg stock 23.2; reorder point 30.0"
     assert row.critical_records == 2 and row.reorder_status == "Aman" and row.alert_level == "Critical"
+
+
+def test_kir_expiry_text_parsing(spark):
+    import datetime as dt
+
+    # Made-up certificate expiry texts.
+    df = spark.createDataFrame([(" 2025-07-03 ",), ("18/04/2026",), ("-",), ("",), (None,), ("31/02/2026",)],
+                               "kir_expiry_date string")
+    got = [r[0] for r in df.select(mt.kir_expiry_day()).collect()]
+    assert got == [dt.date(2025, 7, 3), dt.date(2026, 4, 18), None, None, None, None]
