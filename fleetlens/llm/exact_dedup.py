@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import read_table
 from fleetlens.session import materialize, work_dir
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keep state on disk, without the megabytes that each partition's store would set aside for its log.
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 class ExactDedup:
@@ -45,14 +48,16 @@ class ExactDedup:
         state = arrivals.groupBy("key").agg(
             F.count("*").alias("group_size"), F.max(F.struct("doc_id", "file")).alias("keep")
         )
-        before = self.spark.conf.get(_STORE)
-        self.spark.conf.set(_STORE, _ON_DISK)
+        before = {name: self.spark.conf.get(name, None) for name in _STORE}
+        for name, value in _STORE.items():
+            self.spark.conf.set(name, value)
         try:
             state.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress").trigger(
                 availableNow=True
             ).foreachBatch(self._save).start().awaitTermination()
         finally:
-            self.spark.conf.set(_STORE, before)
+            for name, value in before.items():
+                self.spark.conf.unset(name) if value is None else self.spark.conf.set(name, value)
 
     def _save(self, changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{self.folder}/state/batch={batch}")
