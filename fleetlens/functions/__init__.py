@@ -1,25 +0,0 @@
-"""Column -> Column helpers shared by the reports (all JVM-side built-ins)."""
-
-from fleetlens.functions.columns import (
-    band,
-    finite_or_null,
-    lower_is,
-    lower_is_not,
-    numeric_or_zero,
-    parse_day_text,
-    round_half_even,
-    sum_or_zero,
-    utc_day,
-)
-
-__all__ = [
-    "band",
-    "finite_or_null",
-    "lower_is",
-    "lower_is_not",
-    "numeric_or_zero",
-    "parse_day_text",
-    "round_half_even",
-    "sum_or_zero",
-    "utc_day",
-]

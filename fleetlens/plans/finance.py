@@ -180,6 +180,34 @@ def non_matched_count(finance: DataFrame) -> F.Column:
     return F.count_if(lower_is_not("settlement_status", "cocok"))
 
 
+def monthly_statement(finance: DataFrame) -> DataFrame:
+    """Profit and loss per month and route, and per month for the company (null route).
+
+    Each transaction counts once.  ``profit_change`` compares with the calendar month before, where there is one.
+    """
+    dated = finance.withColumn("month", F.trunc(parse_day_text("date"), "month")).where("month is not null")
+    once = dated.select(
+        "finance_id", "month", "route_id", "net_revenue", "total_operational_cost", "net_profit"
+    ).dropDuplicates(["finance_id"])
+    sums = [F.count("*").alias("transaction_count")]
+    sums += [sum_or_zero(c).alias(c) for c in ("net_revenue", "total_operational_cost", "net_profit")]
+    months = (
+        once.cube("month", "route_id").agg(F.grouping_id().alias("_level"), *sums)
+        .where("_level = 1 or (_level = 0 and route_id is not null)")
+    )
+    route = Window.partitionBy("_level", "route_id")
+    before = route.orderBy("month")
+    adjacent = F.lag("month").over(before) == F.add_months("month", -1)
+    return months.select(
+        "month", "route_id", "transaction_count", "net_revenue", "total_operational_cost", "net_profit",
+        F.when(F.col("net_revenue") != 0, F.col("net_profit") / F.col("net_revenue")).alias("profit_margin"),
+        F.when(adjacent, F.col("net_profit") - F.lag("net_profit").over(before)).alias("profit_change"),
+        F.sum("net_profit").over(
+            Window.partitionBy("_level", "route_id", F.year("month")).orderBy("month")
+        ).alias("ytd_net_profit"),
+    )
+
+
 # ---- jobs: (spark, source folder) -> DataFrame -------------------------------------------
 
 
@@ -223,3 +251,7 @@ def budget_usage_quantiles_approx_job(spark: SparkSession, source: str) -> DataF
 
 def clean_for_export_job(spark: SparkSession, source: str) -> DataFrame:
     return clean_for_export(load_table(spark, source, "finance"))
+
+
+def monthly_statement_job(spark: SparkSession, source: str) -> DataFrame:
+    return monthly_statement(load_table(spark, source, "finance"))

@@ -21,7 +21,6 @@ from fleetlens.operators.timeseries import (
     series_profile,
     with_overall_mape,
 )
-from fleetlens.session import spread_for_cpu
 from fleetlens.sources.tables import load_table
 
 SERIES_KEYS = ("route_id", "route_name", "departure_slot")
@@ -163,8 +162,8 @@ def weekday_demand_profile(trips: DataFrame) -> DataFrame:
 def bus_daily_utilisation(trips: DataFrame) -> DataFrame:
     """Per bus and service day: trips, routes served, tickets, seats offered and load factor.
 
-    ``load_factor`` is tickets over seats offered (seat capacity summed over
-    the day's trips), null when no seats were recorded; idle days have no row.
+    ``load_factor`` is tickets over seats on the day's trips with seats
+    recorded, null when there are none; idle days have no row.
     """
     agg = (
         trips.filter(F.col("fleet_id").isNotNull() & F.col("date").isNotNull())
@@ -174,12 +173,14 @@ def bus_daily_utilisation(trips: DataFrame) -> DataFrame:
             F.count_distinct("route_id").alias("route_count"),
             sum_or_zero("tickets_sold").alias("tickets_sold"),
             sum_or_zero("capacity_seats").alias("seats_offered"),
+            F.sum(F.when(F.col("capacity_seats") > 0, F.coalesce("tickets_sold", F.lit(0)))).alias("_on_seats"),
+            F.sum(F.when(F.col("capacity_seats") > 0, F.col("capacity_seats"))).alias("_seats"),
         )
     )
     return agg.withColumn(
         "load_factor",
-        F.when(F.col("seats_offered") > 0, F.col("tickets_sold") / F.col("seats_offered")),
-    )
+        F.col("_on_seats") / F.col("_seats"),
+    ).drop("_on_seats", "_seats")
 
 
 # ---- delay risk --------------------------------------------------------------------------
@@ -269,7 +270,7 @@ def distinct_buses_per_route_approx(trips: DataFrame, lg_config_k: int = 14) ->
 
 def kept_feedback(trips: DataFrame) -> DataFrame:
     """Trips whose feedback has a visible character (texts are not trimmed)."""
-    return spread_for_cpu(trips).filter(text.has_visible_text(F.col("feedback_text_clean")))
+    return trips.filter(text.has_visible_text(F.col("feedback_text_clean")))
 
 
 def _category_words(kept: DataFrame) -> DataFrame:

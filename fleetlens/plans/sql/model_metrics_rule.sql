@@ -1,6 +1,6 @@
 -- Headline metric of each report with every report on its rule branch.
 SELECT 'I1.1' AS info_code, 'Forecasting' AS method, 'MAPE' AS metric_name, NULL::DOUBLE AS metric_value,
-       'holt_winters series=0' AS notes
+       'holt_winters series=0; rolling_average series=all' AS notes
 UNION ALL SELECT 'I1.2', 'Classification', 'Accuracy', NULL, 'branch=rule; target=delay_minutes>=30'
 UNION ALL SELECT 'I1.3', 'Clustering', 'Silhouette Score', NULL, 'branch=rule'
 UNION ALL SELECT 'I2.1', 'Classification', 'Accuracy', NULL, 'branch=rule'

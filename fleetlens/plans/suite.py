@@ -20,8 +20,9 @@ from fleetlens.plans import delay_model, feedback_model, finance, fleet_model, m
 from fleetlens.plans.forecast_model import SeasonalForecast
 from fleetlens.session import materialize, work_dir
 from fleetlens.sources.export import export_reports
-from fleetlens.sources.tables import TABLE_NAMES, load_tables
-from fleetlens.sources.validation import assert_valid, quarantine, validate_tables
+from fleetlens.sources.jobs import write_quarantined
+from fleetlens.sources.tables import load_tables
+from fleetlens.sources.validation import assert_valid, validate_tables
 
 METRIC_SCHEMA = "info_code string, method string, metric_name string, metric_value double, notes string"
 
@@ -90,20 +91,24 @@ def operations_family(trips: DataFrame, method: str = "auto", seed: int = 42) ->
     """Forecast, delay risk and feedback clusters from one read of trips."""
     spark = trips.sparkSession
     if method == "rule":
-        forecast, mape, n_hw = operations.forecast_demand_rule(trips), None, 0
+        forecast, mape = operations.forecast_demand_rule(trips), None
+        series_notes = "holt_winters series=0; rolling_average series=all"
         delay = operations.delay_risk_rule(trips)
         delay_m = delay_model.DelayModel(None, "rule", 0, None)
         clusters, fitted = operations.feedback_clusters_rule(trips), None
     else:
         seasonal = SeasonalForecast(trips)
-        forecast = seasonal.forecast()
-        mape, n_hw = seasonal.headline_mape()
+        forecast = materialize(seasonal.forecast())
+        mape, _ = seasonal.headline_mape()
+        series = forecast.select(*operations.SERIES_KEYS, "model_method").distinct().groupBy("model_method").count()
+        by_method = {r.model_method: r["count"] for r in series.collect()}
+        series_notes = "; ".join(f"{m} series={by_method.get(m, 0)}" for m in ("holt_winters", "rolling_average"))
         delay_m = delay_model.fit_delay_model(trips, seed)
         delay = operations.summarize_delay_risk(delay_m.scored)
         fitted = feedback_model.fit_feedback_clusters(trips, seed)
         clusters = feedback_model.feedback_clusters_model(trips, fitted, seed)
     metrics = _union([
-        literal_metric(spark, "I1.1", mape, f"holt_winters series={n_hw}"),
+        literal_metric(spark, "I1.1", mape, series_notes),
         literal_metric(spark, "I1.2", delay_m.accuracy, f"branch={delay_m.method}; target=delay_minutes>=30"),
         literal_metric(spark, "I1.3", None if fitted is None else fitted.silhouette,
                        "branch=rule" if fitted is None else f"branch=kmeans; k={fitted.k}; centroid silhouette"),
@@ -171,36 +176,37 @@ def model_metrics_rule(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([f.metrics for f in fams])
 
 
-def run_manifest(spark: SparkSession, source: str, out_dir: str, run_time: dt.datetime, families: list[Family]) -> DataFrame:
+def run_manifest(
+    spark: SparkSession, source: str, run_time: dt.datetime, families: list[Family], files: dict[str, str]
+) -> DataFrame:
+    """What was read, when, how each family was run, and the file of every report in ``files``."""
     items = [
         ("project", "fleetlens bus operator reports"),
-        ("source", source),
-        ("run_time", run_time.isoformat(timespec="seconds")),
+        ("source_dataset", source),
+        ("generated_at", run_time.strftime("%Y-%m-%d %H:%M:%S")),
         ("forecast_horizon_days", "7"),
-        ("output_dir", out_dir),
     ]
-    for fam in families:
-        items += [(f"branch_{k}", v) for k, v in fam.branches.items()]
+    items += [(f"branch_{k}", v) for fam in families for k, v in fam.branches.items()]
+    items += [(f"csv_{name}", file) for name, file in files.items()]
     return spark.createDataFrame(items, "item string, value string")
 
 
 def run_families(
     spark: SparkSession, tables: dict[str, DataFrame], source: str, out_dir: str, method: str = "auto",
-    run_time: dt.datetime | None = None, extra: dict[str, DataFrame] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Run the three families, write nine reports, metrics and manifest; return (metrics, files)."""
+    run_time: dt.datetime | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Run the three families, write nine reports, metrics and manifest; return (metrics, files, manifest)."""
     fams = [
         operations_family(tables["trips"], method),
         fleet_family(tables["maintenance"], method),
         finance_family(tables["finance"], method),
     ]
     metrics = materialize(_union([f.metrics for f in fams]))
-    reports = {name: df for f in fams for name, df in f.reports.items()}
-    reports["model_metrics"] = metrics
-    reports["readme"] = run_manifest(spark, source, out_dir, run_time or dt.datetime.now(dt.timezone.utc), fams)
-    reports.update(extra or {})
+    reports = {name: df for f in fams for name, df in f.reports.items()} | {"model_metrics": metrics}
     files = export_reports(spark, reports, out_dir, report_order())
-    return metrics, files
+    written = {r.report_name: r.file for r in files.collect()}  # one row per report
+    manifest = run_manifest(spark, source, run_time or dt.datetime.now(dt.timezone.utc), fams, written)
+    return metrics, files.unionByName(export_reports(spark, {"readme": manifest}, out_dir)), manifest
 
 
 def run_all_reports(spark: SparkSession, source: str, out_dir: str, method: str = "auto") -> DataFrame:
@@ -208,23 +214,21 @@ def run_all_reports(spark: SparkSession, source: str, out_dir: str, method: str
     from fleetlens.sources.validation import read_raw_tables
 
     assert_valid(validate_tables(read_raw_tables(spark, source)))
-    metrics, _ = run_families(spark, load_tables(spark, source), source, out_dir, method)
+    metrics, *_ = run_families(spark, load_tables(spark, source), source, out_dir, method)
     return metrics.orderBy("info_code")
 
 
 def run_all_reports_quarantined(spark: SparkSession, source: str, out_dir: str, method: str = "auto") -> DataFrame:
     """Batch run on dirty input: quarantine invalid rows, write them, run on valid rows."""
-    tables = load_tables(spark, source)
-    valid, extra = {}, {}
-    for name in TABLE_NAMES:
-        q = quarantine(tables[name], name)
-        extra[f"quarantine_{name}"] = q.rejected
-        # The written valid table is both an output and the reports' input.
-        path = f"{out_dir.rstrip('/')}/valid/{name}.parquet"
-        q.valid.write.mode("overwrite").parquet(path)
-        valid[name] = spark.read.schema(tables[name].schema).parquet(path)
-    metrics, _ = run_families(spark, valid, source, out_dir, method, extra=extra)
-    return metrics.orderBy("info_code")
+    return run_quarantined(spark, source, out_dir, method)[0].orderBy("info_code")
+
+
+def run_quarantined(
+    spark: SparkSession, source: str, out_dir: str, method: str = "auto"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As ``run_families``, on the rows of ``source`` that pass the checks."""
+    valid, _ = write_quarantined(load_tables(spark, source), out_dir)
+    return run_families(spark, valid, source, out_dir, method)
 
 
 # ---- jobs ---------------------------------------------------------------------------------
@@ -256,8 +260,13 @@ def finance_reports_job(spark: SparkSession, source: str) -> DataFrame:
 def export_reports_csv_job(spark: SparkSession, source: str) -> DataFrame:
     """Write the nine reports (rule branches), metrics and manifest; check each file."""
     tables = load_tables(spark, source)
-    _, files = run_families(spark, tables, source, work_dir(spark, "export_reports_csv"), "rule")
-    return files
+    _, files, _ = run_families(spark, tables, source, work_dir(spark, "export_reports_csv"), "rule")
+    return files.drop("file")
+
+
+def run_manifest_job(spark: SparkSession, source: str) -> DataFrame:
+    """Run everything on the valid rows and return the manifest of the files written."""
+    return run_quarantined(spark, source, work_dir(spark, "run_manifest"))[2]
 
 
 def run_all_reports_job(spark: SparkSession, source: str) -> DataFrame:

@@ -76,27 +76,3 @@ def ship_by_value(module) -> None:
         cloudpickle.register_pickle_by_value(module)
     except ValueError:
         pass  # already registered
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when it has fewer partitions than cores.
-
-    For CPU-heavy per-row work (regular expressions over long texts) on inputs
-    that scan as a few large splits.  Inputs that already have enough
-    partitions, as at scale, pass through without a shuffle.  The explicit
-    partition count also keeps adaptive execution from coalescing the work
-    into one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` into the session's shuffle partition count.
-
-    Used before checkpointing a model's training set, which is read once per
-    tree level or k-means iteration: even partitions keep every pass parallel.
-    """
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "0")
-    n = int(setting) if str(setting).isdigit() else 0
-    return df.repartition(max(n, df.sparkSession.sparkContext.defaultParallelism))

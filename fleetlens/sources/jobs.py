@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens.session import work_dir
 from fleetlens.sources.tables import TABLE_NAMES, coerce_dates, load_summary, load_table, load_tables
 from fleetlens.sources.validation import quarantine, read_raw_tables, validate_tables
 
@@ -22,11 +26,23 @@ def validate_input_job(spark: SparkSession, source: str) -> DataFrame:
     return validate_tables(read_raw_tables(spark, source))
 
 
-def quarantine_invalid_rows_job(spark: SparkSession, source: str) -> DataFrame:
-    """Outcome counts per table: null_date, conflicting_id, repeat, valid."""
-    tables = load_tables(spark, source)
-    out = None
+def quarantine_invalid_rows_job(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Outcome counts per table: null_date, conflicting_id, repeat, valid.
+
+    The rows go to ``out_dir``: ``valid/<table>.parquet``, and ``quarantine/<table>.parquet`` with their outcome.
+    """
+    return write_quarantined(load_tables(spark, source), out_dir or work_dir(spark, "quarantine_invalid_rows"))[1]
+
+
+def write_quarantined(tables: dict[str, DataFrame], out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Split ``tables`` into valid and quarantined rows, replacing earlier ones; the valid tables and the counts."""
+    spark, root, valid, counts = next(iter(tables.values())).sparkSession, out_dir.rstrip("/"), {}, []
     for name in TABLE_NAMES:
-        summary = quarantine(tables[name], name).summary
-        out = summary if out is None else out.unionByName(summary)
-    return out
+        parts = quarantine(tables[name], name)
+        parts.valid.write.mode("overwrite").parquet(f"{root}/valid/{name}.parquet")
+        parts.rejected.write.mode("overwrite").parquet(f"{root}/quarantine/{name}.parquet")
+        valid[name] = spark.read.schema(tables[name].schema).parquet(f"{root}/valid/{name}.parquet")
+        rejected = spark.read.parquet(f"{root}/quarantine/{name}.parquet")
+        outcomes = valid[name].select(F.lit("valid").alias("outcome")).unionByName(rejected.select("outcome"))
+        counts.append(outcomes.groupBy("outcome").agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "outcome", "row_count"))
+    return valid, reduce(DataFrame.unionByName, counts)

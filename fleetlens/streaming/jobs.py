@@ -8,6 +8,8 @@ only on the rows read, not on how they were cut into micro-batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,24 +116,28 @@ def trips_stream_daily_demand(spark: SparkSession, source: str, state_dir: str |
     return job.daily()
 
 
-def backfill_by_month(rows: DataFrame, month_of, table: KeyedLog) -> None:
-    """Merge ``rows`` into ``table`` as one batch per calendar month of ``month_of``.
+def backfill_by_month(rows: DataFrame, month_of, table: KeyedLog, batch: str | None) -> None:
+    """Merge ``rows`` into ``table``, cut into parts by calendar month of ``month_of``.
 
-    All months are merged in one job (a partitioned write of each month's
-    latest version per key), which leaves the same table as merging the months
-    one after another, in any order.
+    All parts are merged in one job, which leaves the same table as merging
+    them one after another, in any order.  ``batch`` names these rows: merged
+    again under the same name they replace themselves.  Without a name they
+    are added beside all earlier ones.
     """
-    table.merge_batches(rows.withColumn("_month", F.date_format(month_of, "yyyyMM").cast("long")), "_month")
+    name = F.concat_ws("-", F.lit(batch or uuid.uuid4().hex), F.date_format(month_of, "yyyyMM"))
+    table.merge_batches(rows.withColumn("_part", name), "_part")
 
 
-def trips_upsert_merge(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
-    """Merge trips, cut into batches by month of arrival, into a table keyed by operational_id."""
+def trips_upsert_merge(
+    spark: SparkSession, source: str, state_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Merge trips into the table of ``state_dir``, keyed by operational_id; ``batch`` names what is merged."""
     from fleetlens.sources.tables import load_table
 
     state = (state_dir or work_dir(spark, "trips_upsert_merge")).rstrip("/")
     trips = load_table(spark, source, "trips")
     table = KeyedLog(spark, state, TRIPS, "operational_id", ["recorded_at"])
-    backfill_by_month(trips.filter(_trips_valid(trips)), F.col("recorded_at"), table)
+    backfill_by_month(trips.filter(_trips_valid(trips)), F.col("recorded_at"), table, batch)
     return table.write_snapshot().select(
         "operational_id", "date", "route_id", "route_name", "departure_slot", "fleet_id", "tickets_sold",
         "delay_minutes", "recorded_at",
@@ -178,14 +184,16 @@ def kir_alert_stream(spark: SparkSession, source: str, state_dir: str | None = N
     return kir_certificate_status(job.latest()).filter(F.col("alert_level") != "OK")
 
 
-def vehicle_snapshot_merge(spark: SparkSession, source: str, state_dir: str | None = None) -> DataFrame:
-    """Merge maintenance, cut into monthly batches, into a per-bus latest-record table."""
+def vehicle_snapshot_merge(
+    spark: SparkSession, source: str, state_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Merge maintenance into the per-bus latest-record table of ``state_dir``; ``batch`` names what is merged."""
     from fleetlens.sources.tables import load_table
 
     state = (state_dir or work_dir(spark, "vehicle_snapshot_merge")).rstrip("/")
     m = load_table(spark, source, "maintenance").filter(F.col("fleet_id").isNotNull() & F.col("date").isNotNull())
     table = KeyedLog(spark, state, MAINTENANCE, "fleet_id", ["date", "maintenance_id"])
-    backfill_by_month(m, F.col("date"), table)
+    backfill_by_month(m, F.col("date"), table, batch)
     return table.write_snapshot().select(
         "fleet_id", "maintenance_id", "date", "health_score", "risk_score", "days_to_service",
         "days_to_kir_expiry", "kir_status",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,10 +15,9 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        # The file source watches folders; a single file is watched through its folder.
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    # As a pattern, the path may name a folder or a single file; the file source would take it for a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def with_batch_id(schema: T.StructType) -> T.StructType:
@@ -84,47 +81,11 @@ class KeyedLog:
             .parquet(f"{self.root}/log")
         )
 
-    def _snapshot_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField("covers", T.LongType())])
-
-    def _compacted(self):
-        """(rows of the newest committed snapshot, the last batch id it covers) or (None, None)."""
-        snapshots = read_log(self.spark, f"{self.root}/snapshots", self._snapshot_schema())
-        covers = snapshots.agg(F.max("covers")).collect()[0][0]
-        if covers is None:
-            return None, None
-        rows = snapshots.filter(F.col("covers") == covers).select(*self.schema.fieldNames())
-        return rows, covers
-
     def read(self) -> DataFrame:
-        """Latest version per key: the newest compacted snapshot plus batches after it."""
-        log = read_log(self.spark, f"{self.root}/log", with_batch_id(self.schema))
-        snapshot, covers = self._compacted()
-        if snapshot is not None:
-            recent = log.filter(F.col("batch_id") > covers).select(*self.schema.fieldNames())
-            log = snapshot.unionByName(recent)
-        else:
-            log = log.select(*self.schema.fieldNames())
+        """Latest version per key over all batches."""
+        log = read_log(self.spark, f"{self.root}/log", self.schema).select(*self.schema.fieldNames())
         return latest_by_key(log, self.key, self.order)
 
-    def compact(self) -> str:
-        """Write the current state as a snapshot covering every batch merged so far.
-
-        Later reads start from the snapshot and only scan newer batch folders.
-        Nothing is deleted: old batches stay for replay and audit until the
-        owner's retention removes them.
-        """
-        log = read_log(self.spark, f"{self.root}/log", with_batch_id(self.schema))
-        covers = log.agg(F.max("batch_id")).collect()[0][0]
-        if covers is None:
-            return ""
-        path = f"{self.root}/snapshots/covers={int(covers)}"
-        latest = latest_by_key(
-            log.filter(F.col("batch_id") <= covers).select(*self.schema.fieldNames()), self.key, self.order
-        )
-        latest.write.mode("overwrite").parquet(path)
-        return path
-
     def write_snapshot(self) -> DataFrame:
         """Materialise the current state as a plain keyed table and return it."""
         path = f"{self.root}/target"

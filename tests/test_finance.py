@@ -12,6 +12,7 @@ JOBS = {
     "budget_anomalies_rule": finance.budget_anomalies_rule_job,
     "budget_standard_scaled": finance.budget_standard_scaled_job,
     "clean_for_export": finance.clean_for_export_job,
+    "finance_monthly_statement": finance.monthly_statement_job,
 }
 
 

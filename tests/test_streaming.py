@@ -140,15 +140,15 @@ def test_merging_all_batches_at_once_equals_one_by_one(spark, scratch):
     assert rows(together.read(), cols) == rows(one.read(), cols) == rows(vehicle_latest_snapshot(m), cols)
 
 
-def test_compacted_log_reads_the_same(spark, scratch):
-    m = load_table(spark, sf_dir("sf0.001"), "maintenance").filter("fleet_id is not null and date is not null")
-    month = F.date_format("date", "yyyyMM").cast("long")
-    table = jobs.KeyedLog(spark, os.path.join(scratch, "k"), m.schema, "fleet_id", ["date", "maintenance_id"])
-    early = m.withColumn("_m", month).filter("_m < 202509")
-    late = m.withColumn("_m", month).filter("_m >= 202509")
-    table.merge_batches(early, "_m")
-    assert table.compact()
-    table.merge_batches(late, "_m")
-    cols = ["fleet_id", "maintenance_id", "date"]
-    assert rows(table.read(), cols) == rows(vehicle_latest_snapshot(m), cols)
-    assert table.compact() and rows(table.read(), cols) == rows(vehicle_latest_snapshot(m), cols)
+@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 0)])
+def test_merges_into_one_state_keep_all_rows(spark, scratch, order):
+    """Odd and even ids arrive apart, in either order, and one of the two again."""
+    whole = {"trips": "operational_id", "maintenance": "maintenance_id"}
+    for half in (0, 1):
+        for name, key in whole.items():
+            load_table(spark, sf_dir("sf0.001"), name).filter(F.col(key) % 2 == half).write.parquet(f"{scratch}/{half}/{name}.parquet")
+    for job, key in ((jobs.trips_upsert_merge, "operational_id"), (jobs.vehicle_snapshot_merge, "fleet_id")):
+        want = job(spark, sf_dir("sf0.001"), f"{scratch}/{job.__name__}-whole")
+        for half in order:
+            got = job(spark, f"{scratch}/{half}", f"{scratch}/{job.__name__}", batch=f"half{half}")
+        assert rows(got, [key, want.columns[1]]) == rows(want, [key, want.columns[1]])
