@@ -44,6 +44,16 @@ def lower_is_not(c: ColumnOrName, value: str) -> Column:
     return ~lower_is(c, value)
 
 
+def strip_text(c: ColumnOrName) -> Column:
+    """The text without surrounding white space of any kind."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
+def label_key(c: ColumnOrName) -> Column:
+    """A label as it is compared: lower case, without surrounding white space."""
+    return F.lower(strip_text(c))
+
+
 def round_half_even(c: ColumnOrName, decimals: int) -> Column:
     """Scale, round half to even, unscale (NumPy's rounding rule)."""
     scale = float(10**decimals)

@@ -1,7 +1,7 @@
 """DuckDB statements that state what the SQL-expressible reports return.
 
 They are test oracles: each ``.sql`` file in ``plans/sql`` is a standalone
-query over views named ``trips``, ``maintenance`` and ``finance``, written
+query over views named as the input tables, written
 independently of the Spark plans so the two can be compared row by row.
 """
 

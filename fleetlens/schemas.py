@@ -1,4 +1,4 @@
-"""Declared schemas of the three input tables and their validation rules.
+"""Declared schemas of the input tables, and the validation rules of the three that the reports read.
 
 The tables are read with these schemas rather than inferred ones, so a
 changed upstream export fails loudly instead of silently shifting types.
@@ -97,10 +97,41 @@ FINANCE = T.StructType(
     ]
 )
 
+DEPARTURES = T.StructType(
+    [
+        T.StructField("operational_id", _L, False),
+        T.StructField("scheduled_departure", T.TimestampType()),
+        T.StructField("actual_departure", T.TimestampType()),
+    ]
+)
+
+PART_MOVES = T.StructType(
+    [
+        T.StructField("move_id", _L, False),
+        T.StructField("moved_at", T.TimestampType()),
+        T.StructField("spare_part_id", _S),
+        T.StructField("move_type", _S),
+        T.StructField("quantity", _L),
+    ]
+)
+
+WORKSHOP_JOBS = T.StructType(
+    [
+        T.StructField("job_id", _L, False),
+        T.StructField("fleet_id", _S),
+        T.StructField("job_type", _S),
+        T.StructField("opened_at", T.TimestampType()),
+        T.StructField("completed_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "trips": TRIPS,
     "maintenance": MAINTENANCE,
     "finance": FINANCE,
+    "departures": DEPARTURES,
+    "part_moves": PART_MOVES,
+    "workshop_jobs": WORKSHOP_JOBS,
 }
 
 # Key column of each table (the record id).

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ("trips", "maintenance", "finance")
+TABLES = ("trips", "maintenance", "finance", "departures", "part_moves", "workshop_jobs")
 
 
 def sf_dir(scale: str) -> str:
