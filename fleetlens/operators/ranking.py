@@ -18,11 +18,11 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 
 def global_row_number(df: DataFrame, order: list[Column], out: str = "row_number", partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in ``order`` (ties in any order)."""
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    cuts = [partitions, *order] if partitions else order
     # Checkpointed so the partition sizes and the numbered rows come from the
     # same physical partitioning (a recomputed range shuffle may cut elsewhere).
     parted = materialize(
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*cuts)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))

@@ -35,7 +35,6 @@ def latest_by_key(
     aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order])).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    # The partial aggregate sorts whole rows: give it every core on small inputs.
     out = df.filter(valid).groupBy(*keys).agg(*aggs)
     select = [F.col(f"_latest.{c}").alias(c) for c in cols]
     if count_as:

@@ -126,6 +126,11 @@ def budget_anomalies_rule(finance: DataFrame) -> DataFrame:
 
 
 MIN_ROWS_FOR_FOREST = 50
+# What the totals per category need of a scored row.
+SCORED_COLUMNS = (
+    "finance_id", "budget_category", "budget_status", "budget_amount", "actual_amount", "variance_amount",
+    "budget_usage_pct",
+)
 
 
 def budget_isolation_scores(finance: DataFrame, seed: int = 42) -> DataFrame:
@@ -133,10 +138,10 @@ def budget_isolation_scores(finance: DataFrame, seed: int = 42) -> DataFrame:
     from fleetlens.operators.isolation_forest import isolation_forest_scores
 
     if finance.limit(MIN_ROWS_FOR_FOREST).count() < MIN_ROWS_FOR_FOREST:
-        return budget_zscore_scores(finance)
-    scaled = budget_standard_scaled(finance)
+        return budget_zscore_scores(finance).select(*SCORED_COLUMNS, "anomaly_score", "anomaly_flag")
     features = [f"{c}_z" for c in BUDGET_FEATURES]
-    return isolation_forest_scores(scaled, features, contamination=0.08, seed=seed)
+    scaled = budget_standard_scaled(finance).select(*SCORED_COLUMNS, *features)
+    return isolation_forest_scores(scaled, features, contamination=0.08, seed=seed).drop(*features)
 
 
 def budget_anomalies_model(finance: DataFrame, seed: int = 42) -> DataFrame:

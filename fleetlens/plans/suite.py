@@ -151,8 +151,7 @@ def finance_family(fin: DataFrame, method: str = "auto", seed: int = 42) -> Fami
     if method == "rule":
         budget, branch = finance.budget_anomalies_rule(fin), "zscore"
     else:
-        scored = materialize(finance.budget_isolation_scores(fin, seed))
-        budget = finance.summarize_budget_flags(scored)
+        budget = finance.budget_anomalies_model(fin, seed)
         branch = "isolation_forest" if fin.limit(finance.MIN_ROWS_FOR_FOREST).count() >= finance.MIN_ROWS_FOR_FOREST else "zscore"
     metrics = _union([
         metric_rows(fin.agg(finance.non_matched_count(fin).alias("v")),

@@ -26,6 +26,10 @@ from fleetlens.streaming.sources import KeyedLog, read_log, stream_table, table_
 
 TRIP_KEYS = ("date", "route_id", "departure_slot", "fleet_id")
 DAILY_KEYS = ("route_id", "route_name", "departure_slot", "date")
+DEMAND_COLUMNS = (
+    "operational_id", "recorded_at", *DAILY_KEYS, "tickets_sold", "occupancy_rate", "current_frequency",
+    "recommended_frequency",
+)
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True):
@@ -63,23 +67,29 @@ class TripsIngest:
         write_batch(df.filter(~_trips_valid(df)), f"{self.state}/quarantine", batch_id)
         valid = df.filter(_trips_valid(df))
         if self.with_daily:
-            incoming = latest_by_key(valid, "operational_id", ["recorded_at"])
-            before = self._state_before(batch_id)
-            replaced = before.join(incoming.select("operational_id"), "operational_id", "left_semi")
-            touched = incoming.select(*DAILY_KEYS).unionByName(replaced.select(*DAILY_KEYS)).distinct()
-            # State after this batch: the state before it with the batch's versions merged in.
-            current = latest_by_key(before.unionByName(incoming), "operational_id", ["recorded_at"])
-            rows = current.join(touched.select("date").distinct(), "date", "left_semi")
-            fresh = trip_daily_demand(rows).join(touched, list(DAILY_KEYS), "right")
-            # A touched day that lost all its trips is written with zero trips.
-            write_batch(fresh.withColumn("_batch", F.lit(batch_id)), f"{self.state}/daily", batch_id)
+            self._refresh_days(valid, batch_id)
         self.table.merge(valid, batch_id)
 
-    def _state_before(self, batch_id: int) -> DataFrame:
+    def _refresh_days(self, valid: DataFrame, batch_id: int) -> None:
+        """Write the demand of the days that this batch touches.
+
+        Of the earlier versions only those of trips in the batch, or of trips that were ever on one of its days,
+        take part, with the columns of the roll-up.
+        """
+        def latest(versions: DataFrame) -> DataFrame:
+            return latest_by_key(versions, "operational_id", ["recorded_at"])
+
         log = read_log(self.spark, f"{self.state}/trips/log", with_batch_id(TRIPS))
-        return latest_by_key(
-            log.filter(F.col("batch_id") < batch_id).drop("batch_id"), "operational_id", ["recorded_at"]
-        )
+        before = log.filter(F.col("batch_id") < batch_id).select(*DEMAND_COLUMNS)
+        incoming = latest(valid.select(*DEMAND_COLUMNS))
+        replaced = latest(before.join(incoming.select("operational_id"), "operational_id", "left_semi"))
+        touched = incoming.select(*DAILY_KEYS).unionByName(replaced.select(*DAILY_KEYS)).distinct()
+        days = touched.select("date").distinct()
+        ids = before.join(days, "date", "left_semi").select("operational_id").distinct()
+        current = latest(before.join(ids, "operational_id", "left_semi").unionByName(incoming))
+        fresh = trip_daily_demand(current.join(days, "date", "left_semi")).join(touched, list(DAILY_KEYS), "right")
+        # A touched day that lost all its trips is written with zero trips.
+        write_batch(fresh.withColumn("_batch", F.lit(batch_id)), f"{self.state}/daily", batch_id)
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         stream = stream_table(self.spark, source_path, "trips", max_files_per_trigger)

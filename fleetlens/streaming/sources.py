@@ -91,9 +91,3 @@ class KeyedLog:
         path = f"{self.root}/target"
         self.read().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
-
-
-def distinct_ids_before(spark: SparkSession, root: str, id_col: str, batch_id: int, schema) -> DataFrame:
-    """Ids stored by batches before ``batch_id`` (a replayed batch ignores its own output)."""
-    log = read_log(spark, root, with_batch_id(schema))
-    return log.filter(F.col("batch_id") < batch_id).select(id_col).distinct()
