@@ -3,6 +3,7 @@
 Each task packs its own documents as they stream by.  It keeps a fixed number of sequences open, puts what is
 left of a document after whole sequences into the open one that it fills best, and closes the fullest when
 none has room.  What is still open at the end is merged, so that a task leaves one short sequence at most.
+The pieces of a sequence, put together by ``offset``, are its token ids.
 
 Null and empty texts hold the end marker alone.  Rows with equal ids are packed each on its own.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import byte_encoding, encode_with_added, read_table, ship_workers, tokenizer_path
 
 PIECES = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 )
 
 
@@ -78,7 +79,7 @@ class OpenWindows:
 
 
 def pack(docs: DataFrame, tokenizer: str, size: int = 1024, windows: int = 64, end_id: int = 0) -> DataFrame:
-    """One row for each piece of a document, with the sequence and the place in it that the piece got.
+    """One row for each piece of a document: its token ids, and the sequence and the place in it that it got.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Nothing is shuffled: a sequence holds
     documents of one input partition.
@@ -96,7 +97,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, windows: int = 64, e
             for pieces in packer.closed:
                 offset = 0
                 for doc_id, start, ids, total in pieces:
-                    out.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes()), total, next_id, offset))
+                    out.append((doc_id, start, len(ids), ids, total, next_id, offset))
                     offset += len(ids)
                 next_id += 1
             packer.closed = []
@@ -106,8 +107,9 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, windows: int = 64, e
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encode_with_added(encoding, added, text)
                 ids.append(end_id)
-                packer.add(doc_id, np.array(ids, dtype="<u4"))
-            yield rows()
+                packer.add(doc_id, np.array(ids, dtype="<i4"))
+                if len(packer.closed) >= 500:  # about 2 MB of ids at a time
+                    yield rows()
         packer.finish()
         yield rows()
 
@@ -115,6 +117,17 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, windows: int = 64, e
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, PIECES)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit numbers, in place of ``ids``."""
+
+    def checksum(ids: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(np.asarray(x, dtype="<i4").tobytes()) for x in ids], dtype="int64")
+
+    ship_workers()
+    columns = [F.pandas_udf(checksum, "long")(c).alias("ids_crc32") if c == "ids" else c for c in pieces.columns]
+    return pieces.select(*columns)
+
+
 def pack_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, packed into sequences of 1,024 ids."""
-    return pack(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    """All documents, packed into sequences of 1,024 ids, with a checksum of each piece."""
+    return with_checksums(pack(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json")))

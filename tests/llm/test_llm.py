@@ -5,6 +5,7 @@ import os
 import random
 import re
 import unicodedata
+import zlib
 
 import numpy as np
 import pytest
@@ -181,6 +182,20 @@ def test_packed_pieces_hold_every_id_once(odd, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_packed_sequences_read_back_as_the_texts(odd):
+    from fleetlens.llm.common import byte_encoding
+
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoding, _ = byte_encoding(path)
+    packed = packing.pack(odd, path, size=64, windows=3)
+    pieces = packed.toPandas()
+    for doc_id, text, *_ in ODD:
+        ids = [i for part in pieces[pieces["doc_id"] == doc_id].sort_values("start")["ids"] for i in part]
+        assert ids[-1] == 0 and encoding.decode(ids[:-1]) == (text or "")
+    sums = packing.with_checksums(packed).toPandas()
+    assert list(sums["ids_crc32"]) == [zlib.crc32(np.array(ids, dtype="<u4").tobytes()) for ids in pieces["ids"]]
+
+
 def test_open_windows_take_the_best_fit():
     w = packing.OpenWindows(10, 2, least=1)
     for doc_id, size in enumerate((6, 7, 3, 5)):
