@@ -9,6 +9,11 @@ its text.  Frame lines that no neighbour shares go too: a site may have a single
 Lines inside an ``article`` or ``main`` element, and outside any frame element within it, are the page's own words
 and stay, even where two pages print the same article.
 
+What an article stands in does not make it frame, unless that is a menu, a footer or the like.  A class, id or role
+is a weaker sign than an element's name, since page builders also name what holds the text after what stands beside
+it.  Lines that only such words mark as frame go where the page has words of its own.  Elsewhere they are compared by
+their text, and stay unless the neighbour has them too.
+
 Null and empty pages have an empty text.  A null URL counts as a host of its own.
 """
 
@@ -33,7 +38,13 @@ FRAME_WORDS = frozenset(
     " masthead menu nav navbar navigation newsletter notice notification popup promo promoted related replies respond share"
     " sharing sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary search".split()
 )
+# Class names like has-sidebar tell what an element stands beside, not what it is.
+BESIDE = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][a-z_-]+")
 OWN = frozenset(("article", "main"))
+# What a head may hold; anything else ends it, with or without its end tag.
+HEAD = frozenset("title style script noscript template base link meta".split())
+# How sure it is that a line is frame: by class words, in a form (which may span the page), or by another element.
+MARKED, FORM, SURE = 1, 2, 3
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meter output q rp rt ruby s samp small"
     " span strike strong sub sup time tt u var wbr".split()
@@ -42,14 +53,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 
 class PageLines(HTMLParser):
-    """``lines``: ``(text, elements around it, whether it is the page's own, whether it is frame)``."""
+    """``lines``: ``(text, elements around it, whether it is the page's own, how surely it is frame)``."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # element, unseen, own, frame
+        self.lines: list[tuple[str, str, bool, int]] = []
+        self.open: list[tuple[str, bool, bool, int]] = []  # element, unseen, own, frame
         self.words: list[str] = []
-        self.place = ("", False, False)
+        self.place = ("", False, 0)
         self.feed(html)
         self.close()
         self.end_line()
@@ -60,9 +71,15 @@ class PageLines(HTMLParser):
             self.lines.append((text, *self.place))
         self.words = []
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
+        if tag not in HEAD:
+            self.end_head()
         if tag in VOID:
             return
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd"):  # the last one's end tag may have been left out
@@ -71,10 +88,15 @@ class PageLines(HTMLParser):
                 at -= 1
             if at >= 0 and self.open[at][0] == tag:
                 del self.open[at:]
-        _, unseen, own, frame = self.open[-1] if self.open else ("", False, False, False)
-        named = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-        framed = tag in FRAME or tag == "header" and not own or not FRAME_WORDS.isdisjoint(named) and tag not in ("html", "body")
-        self.open.append((tag, unseen or tag in UNSEEN, own or tag in OWN, frame or framed))
+        _, unseen, own, frame = self.open[-1] if self.open else ("", False, False, 0)
+        named = re.split(r"[^a-z]+", BESIDE.sub(" ", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
+        if tag in OWN and frame < SURE and not any(t == "article" for t, *_ in self.open):
+            frame = framed = 0
+        elif tag in FRAME or tag == "header" and not own:
+            framed = FORM if tag == "form" else SURE
+        else:
+            framed = MARKED if not FRAME_WORDS.isdisjoint(named) and tag not in ("html", "body") else 0
+        self.open.append((tag, unseen or tag in UNSEEN, own or tag in OWN, max(frame, framed)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -87,10 +109,12 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, unseen, own, frame = self.open[-1] if self.open else ("", False, False, False)
+        if data.strip():
+            self.end_head()
+        _, unseen, own, frame = self.open[-1] if self.open else ("", False, False, 0)
         if not unseen:
             if not self.words:
-                path = "/".join(t for t, *_ in self.open if t not in INLINE) if frame else ""
+                path = "/".join(t for t, *_ in self.open if t not in INLINE) if frame > MARKED else ""
                 self.place = (path, own and not frame, frame)
             self.words.append(data)
 
@@ -127,12 +151,13 @@ def shared_lines(a: list[str], b: list[str]) -> list[bool]:
 
 def main_text(page: PageLines, neighbour: PageLines | None) -> str:
     """The lines of ``page`` that are its own, or neither frame nor shared with its neighbour."""
+    frame_from = MARKED if any(own for _, _, own, _ in page.lines) else FORM
     # Frame lines compare by place, others by text.  The page's own lines stay, so they are not aligned.
     lines = [x for x in page.lines if not x[2]]
     keys = [place or text for text, place, _, _ in lines]
     others = [place or text for text, place, own, _ in neighbour.lines if not own] if neighbour else []
     shared = iter(shared_lines(keys, others))
-    kept = [text for text, _, own, frame in page.lines if own or not next(shared) and not frame]
+    kept = [text for text, _, own, frame in page.lines if own or not next(shared) and frame < frame_from]
     return " ".join(kept)
 
 

@@ -165,6 +165,27 @@ def test_page_text(spark):
     assert found[1].n_chars == 23
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div class='content has-sidebar'><article><p>Words</article><div class=sidebar>Links</div></div>", "Words"),
+        ("<div class='widget'><main><div class=social>Like</div><article class='post comments'>Words</article></main></div>", "Words"),
+        ("<form id=page><article>Words</article>Send</form>", "Words"),
+        ("<div class='page sidebar'><p>Words</div><footer>Firm</footer>", "Words"),
+        ("<html><head><title>Name</title><body><p>Words</body></html>", "Words"),
+        ("<head><title>Name</title><meta charset=utf-8><p>Words", "Words"),
+        ("<nav><article>Teaser</article></nav><article>Words<div class=comments><article>Reply</article></div></article>", "Words"),
+    ],
+)
+def test_main_text_survives_what_stands_around_it(html, text):
+    assert page_text.main_text(page_text.PageLines(html), None) == text
+
+
+def test_neighbour_decides_on_lines_marked_by_class_words():
+    one, two = (page_text.PageLines(f"<div class='page sidebar'><p>{t}<p>Buy</div>") for t in ("Words", "Others"))
+    assert page_text.main_text(one, two) == "Words" and page_text.main_text(two, one) == "Others"
+
+
 # Packing
 
 
