@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import os
 import sys
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fleetlens.session import ship_by_value
 
@@ -21,6 +23,29 @@ def ship_workers() -> None:
     ship_by_value(sys.modules[__package__])
 
 
+def map_documents(docs: DataFrame, run: Callable, schema: str) -> DataFrame:
+    """``mapInPandas`` that hands over ``doc_id`` as text: pandas reads longs with a null among them as floats."""
+    found = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        run, schema.replace("doc_id long", "doc_id string")
+    )
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def one_row_each(docs: DataFrame, document: Column, kept: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``document`` that is in the only column of ``kept``.
+
+    ``document`` is a struct that tells documents apart.  Structs with nulls in the same places are equal, so rows
+    without an id are found too.
+    """
+    same = Window.partitionBy("_document").orderBy(F.xxhash64(*docs.columns))
+    return (
+        docs.withColumn("_document", document)
+        .join(kept.toDF("_document"), "_document", "left_semi")
+        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
+        .select(*docs.columns)
+    )
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file, in ``folder`` or else in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -6,7 +6,8 @@ largest id with the file that holds its text.  Documents whose digest was there
 text byte by byte.  Should the digests of different texts collide, those documents are grouped by their full text.
 
 Of equal texts, the document with the largest id stays.  A null text equals an empty one.  A document that
-arrives again with its id counts again.
+arrives again with its id counts again, but one row is left of it.  A document without an id is a copy like any other,
+and stays only if no document with an id has its text.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_table
+from fleetlens.llm.common import one_row_each, read_table
 from fleetlens.session import materialize, work_dir
 
 # Keep state on disk, without the megabytes that each partition's store would set aside for its log.
@@ -76,19 +77,20 @@ class ExactDedup:
 
         ``docs`` holds all documents added so far.
         """
-        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        digest = F.sha2("text", 256)
+        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", self.key(digest))
         groups = self.groups()
         hits = groups.where("group_size > 1 and doc_id <> keep_id").select("doc_id", "key", "keep_id")
-        kept = texts.select(F.col("doc_id").alias("keep_id"), F.col("text").alias("kept_text"))
+        kept = texts.select(F.col("doc_id").alias("keep_id"), "key", F.col("text").alias("kept_text"))
         unlike = materialize(
-            hits.join(texts, "doc_id").join(kept, "keep_id").where("text <> kept_text").select("key").distinct()
+            hits.join(texts, ["doc_id", "key"]).join(kept, ["keep_id", "key"]).where("text <> kept_text").select("key").distinct()
         )
-        out = ["doc_id", "keep_id", "group_size", F.expr("doc_id = keep_id").alias("kept"), "text_sha256"]
+        out = ["doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256"]
         if unlike.isEmpty():
             return groups.select(*out)
         same = Window.partitionBy("key", "text")
         regrouped = (
-            groups.drop("keep_id", "group_size").join(unlike, "key").join(texts, "doc_id")
+            texts.join(unlike, "key").withColumn("text_sha256", digest)
             .withColumn("keep_id", F.max("doc_id").over(same))
             .withColumn("group_size", F.count("*").over(same))
         )
@@ -105,7 +107,8 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts left."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "text_sha256"))
+    return one_row_each(docs, F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")), kept)
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import byte_encoding, encode_with_added, read_table, ship_workers, tokenizer_path
+from fleetlens.llm.common import byte_encoding, encode_with_added, map_documents, read_table, ship_workers, tokenizer_path
 
 PIECES = (
     "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
@@ -114,7 +114,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 1024, windows: int = 64, e
         yield rows()
 
     ship_workers()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, PIECES)
+    return map_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), run, PIECES)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ and the exact segment are the key.  Fingerprints that share a key are compared i
 
 A document without words has fingerprint zero, and so has a null text.  Equal fingerprints are joined before any
 key is made, so a large group of copies costs one row.
+
+Documents without an id are grouped like others, and come after all with an id when one of a group is to stay.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_table, ship_workers
+from fleetlens.llm.common import map_documents, one_row_each, read_table, ship_workers
 from fleetlens.llm.components import connected_components
 from fleetlens.session import materialize
 
@@ -42,15 +44,16 @@ def fingerprint(text: str, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed long."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = np.array([fingerprint(t, words) for t in batch["text"]], dtype=np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": bits})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "bits": bits})
 
     ship_workers()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, "doc_id long, bits long")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    return map_documents(texts, run, "doc_id long, text_hash long, bits long")
 
 
 def golay_neighbours() -> tuple[np.ndarray, np.ndarray]:
@@ -174,16 +177,22 @@ def near_links(distinct: DataFrame, most: int = MAX_BITS) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, words: int = 3, most: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` in reach."""
-    marked = materialize(fingerprints(docs, words))
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
+def first_of_groups(marked: DataFrame, most: int = MAX_BITS) -> tuple[DataFrame, DataFrame]:
+    """``bits`` with their ``component``, and of each ``component`` the ``first`` document: smallest id, nulls last."""
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = marked.groupBy("bits").agg(F.min(document).alias("first"))
     joined = connected_components(near_links(distinct, most))
     groups = distinct.join(joined.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
         "component", F.coalesce("component", "bits")
     )
-    smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    owners = groups.join(smallest, "component").select("bits", "component_id")
+    return groups.select("bits", "component"), groups.groupBy("component").agg(F.min("first").alias("first"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 3, most: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest ``doc_id`` in reach."""
+    marked = materialize(fingerprints(docs, words))
+    groups, first = first_of_groups(marked, most)
+    owners = groups.join(first, "component").select("bits", F.col("first.doc_id").alias("component_id"))
     return marked.join(owners, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -191,8 +200,9 @@ def near_duplicates(docs: DataFrame, words: int = 3, most: int = MAX_BITS) -> Da
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, most: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group left: the one with the smallest id."""
-    kept = near_duplicates(docs, words, most).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    _, first = first_of_groups(materialize(fingerprints(docs, words)), most)
+    document = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    return one_row_each(docs, document, first.select(F.struct("first.doc_id", "first.text_hash")))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -244,6 +244,21 @@ def test_exact_duplicates_by_full_text(spark, odd, digits):
             assert found[i].text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_repeated_rows_and_null_ids_leave_one_row_for_each_text(spark, empty):
+    # Made up for the test: a repeated load, an id used for two texts, and documents without an id.
+    big, words = 2**60 + 1, [" ".join(random.Random(i).choices("abcdefghijklmnop", k=50)) for i in range(6)]
+    made = [(big, 0), (big, 0), (None, 1), (None, 1), (None, 2), (5, 2), (7, 3), (7, 4), (8, 4), (None, 5)]
+    docs = spark.createDataFrame([(i, words[w], "en") for i, w in made], "doc_id long, text string, lang string").coalesce(1)
+    ids = lambda df: sorted(((words.index(r.text), r.doc_id) for r in df.collect()), key=str)
+    want = [(0, big), (1, None), (2, 5), (3, 7), (4, 8), (5, None)]
+    assert ids(exact_dedup.drop_exact_duplicates(docs)) == want
+    assert ids(simhash.drop_near_duplicates(docs)) == [(w, 7 if w == 4 else i) for w, i in want]
+    assert ids(perplexity.drop_unlikely(docs, empty)) == sorted(((w, i) for i, w in made), key=str)
+    packed = packing.pack(docs, tokenizer_path("byte_bpe_50k.json")).select("doc_id").collect()
+    assert sorted((r.doc_id for r in packed), key=str) == sorted((i for i, _ in made), key=str)
+    assert sorted((r.doc_id for r in pii.mask(docs).collect()), key=str) == sorted((i for i, _ in made), key=str)
+
+
 # Chat
 
 
