@@ -46,6 +46,27 @@ def one_row_each(docs: DataFrame, document: Column, kept: DataFrame) -> DataFram
     )
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``groups``, null where a row has none; a key may hold any share of the rows.
+
+    ``groups`` has one row for each ``key``, with its number of rows ``n``, and should be materialised.  Keys with over
+    a thousandth of those rows are at most a thousand, so they are broadcast.  The other keys are joined by a shuffle,
+    in which rows that already have their group are spread evenly.
+    """
+    names = [c for c in groups.columns if c != key]
+    large = groups.join(F.broadcast(groups.agg(F.sum("n").alias("_all")))).where("n * 1000 > _all")
+    large = large.select(F.col(key).alias("_large"), F.struct(*names).alias("_group"))
+    small = groups.select(F.col(key).alias("_small"), F.struct(*names).alias("_rest"))
+    spread = F.concat(F.lit("spread "), F.xxhash64(*rows.columns))
+    found = (
+        rows.join(F.broadcast(large), F.col(key) == F.col("_large"), "left")
+        .withColumn("_by", F.when(F.col("_large").isNull(), F.col(key)).otherwise(spread))
+        .join(small.hint("merge"), F.col("_by") == F.col("_small"), "left")
+    )
+    group = F.coalesce("_group", "_rest")
+    return found.select(*rows.columns, *(group[name].alias(name) for name in names))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file, in ``folder`` or else in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
