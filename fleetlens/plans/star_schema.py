@@ -22,11 +22,11 @@ DIMENSIONS = {
 def dimension(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """Members of one dimension: most frequent name, spellings of it as stored, and rows that carry the id.
 
-    Rows are counted by spelling first, so a member with very many rows is a few rows by the time it is shuffled.
+    Members are looked for in those of the dimension's tables that are given.  Rows are counted by spelling first, so a member with very many rows is a few rows by the time it is shuffled.
     """
     rows = reduce(DataFrame.unionByName, [
         tables[table].select(F.col(id_col).alias("member_id"), (F.col(label) if label else F.lit(None).cast("string")).alias("_name"))
-        for table, id_col, label in DIMENSIONS[name]
+        for table, id_col, label in DIMENSIONS[name] if table in tables
     ])
     spellings = rows.filter("member_id is not null").groupBy("member_id", "_name").agg(F.count("*").alias("_rows"))
     names = spellings.groupBy("member_id", strip_text("_name").alias("_label")).agg(

@@ -1,4 +1,4 @@
-"""Stock of spare parts over time, from the ledger of their movements."""
+"""Spare parts: stock over time and expected use, from the ledger of their movements, and parts needed together."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import label_key, utc_day
+from fleetlens.operators.itemsets import association_rules
 from fleetlens.operators.scaling import attach_statistics
 from fleetlens.sources.tables import load_table
 
 RECEIVED, USED, COUNTED = "masuk", "keluar", "opname"
 USAGE_WEEKS = 4
+VISITS_PER_FREQUENT_SET = 1_000
 
 
 def part_stock_trend(moves: DataFrame) -> DataFrame:
@@ -61,5 +63,20 @@ def part_stock_trend(moves: DataFrame) -> DataFrame:
     )
 
 
+def parts_used_together(maintenance: DataFrame) -> DataFrame:
+    """Which parts buses tend to need on the same day as others, in sets of any size."""
+    visits = (
+        maintenance.filter("fleet_id is not null and date is not null and spare_part_id is not null")
+        .groupBy("fleet_id", utc_day("date").alias("_day"))
+        .agg(F.collect_set("spare_part_id").alias("parts"))
+    )
+    rules = association_rules(visits, "parts", one_in=VISITS_PER_FREQUENT_SET)
+    return rules.withColumn("antecedent", F.array_join("antecedent", ", ")).withColumnRenamed("basket_count", "visit_count")
+
+
 def part_stock_trend_job(spark: SparkSession, source: str) -> DataFrame:
     return part_stock_trend(load_table(spark, source, "part_moves"))
+
+
+def parts_used_together_job(spark: SparkSession, source: str) -> DataFrame:
+    return parts_used_together(load_table(spark, source, "maintenance"))

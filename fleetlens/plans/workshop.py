@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import label_key
 from fleetlens.operators.scaling import attach_statistics
+from fleetlens.operators.survival import kaplan_meier
 from fleetlens.plans.maintenance import NEEDS_SERVICE, READY, UNFIT, roadworthiness_rule
+from fleetlens.plans.star_schema import dimension
 from fleetlens.sources.tables import load_table, load_tables
 
-BREAKDOWN = "darurat"
-REPAIR_TYPES = ("servis", "perbaikan", BREAKDOWN)
+SERVICE, BREAKDOWN = "servis", "darurat"
+REPAIR_TYPES = (SERVICE, "perbaikan", BREAKDOWN)
 BREAKDOWN_DAYS = 30
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -141,6 +143,44 @@ def fleet_rule_breakdown_check(maintenance: DataFrame, jobs: DataFrame) -> DataF
     )
 
 
+def service_runs(jobs: DataFrame) -> DataFrame:
+    """Per bus and completed service: when the run after it ended, and whether by a breakdown.
+
+    A run lasts until the bus's next service or breakdown is opened, or else to the end of the records.  The next job
+    is looked for within the month first and then among the months' first jobs, so that a bus with very many jobs is
+    spread over tasks.
+    """
+    kind = label_key("job_type")
+    known = jobs.filter(F.col("fleet_id").isNotNull() & kind.isin(SERVICE, BREAKDOWN)).select("fleet_id", kind.alias("_kind"), "opened_at", "completed_at")
+    started = known.filter((F.col("_kind") == SERVICE) & F.col("completed_at").isNotNull()).select("fleet_id", F.col("completed_at").alias("_at")).distinct()
+    opened = known.filter("opened_at is not null").groupBy("fleet_id", F.col("opened_at").alias("_at")).agg(
+        F.max(F.col("_kind") == BREAKDOWN).alias("_broke")
+    )
+    moments = started.withColumns({"_starts": F.lit(True), "_broke": F.lit(None).cast("boolean")}).unionByName(
+        opened.withColumn("_starts", F.lit(False))
+    ).withColumn("_month", F.trunc("_at", "month"))
+
+    next_job = F.min(F.when(~F.col("_starts"), F.struct("_at", "_broke")))
+    first_jobs = moments.groupBy("fleet_id", "_month").agg(next_job.alias("_first"))
+    later = Window.partitionBy("fleet_id").orderBy("_month").rowsBetween(1, Window.unboundedFollowing)
+    first_jobs = first_jobs.select("fleet_id", "_month", F.min("_first").over(later).alias("_in_later_month"))
+    after = Window.partitionBy("fleet_id", "_month").orderBy(F.unix_micros("_at")).rangeBetween(1, Window.unboundedFollowing)
+    ended = moments.withColumn("_in_month", next_job.over(after)).filter("_starts").join(first_jobs, ["fleet_id", "_month"])
+    end = F.coalesce("_in_month", "_in_later_month")
+    return attach_statistics(ended, jobs.agg(F.max("opened_at").alias("_last"))).filter("_at < _last").select(
+        "fleet_id", F.col("_at").alias("serviced_at"), F.coalesce(end["_at"], F.col("_last")).alias("ended_at"),
+        F.coalesce(end["_broke"], F.lit(False)).alias("broke_down"),
+    )
+
+
+def breakdown_survival(maintenance: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per bus model: share of buses that run on without a breakdown so many days after a service."""
+    models = dimension({"maintenance": maintenance}, "bus").select(F.col("member_id").alias("fleet_id"), F.col("label").alias("fleet_type"))
+    days = F.floor((F.unix_micros("ended_at") - F.unix_micros("serviced_at")) / _MICROS_PER_DAY)
+    runs = service_runs(jobs).join(models, "fleet_id", "left").select("fleet_type", days.alias("days"), "broke_down")
+    return kaplan_meier(runs, ["fleet_type"], "days", "broke_down").withColumnRenamed("events", "breakdowns")
+
+
 # ---- jobs ---------------------------------------------------------------------------------
 
 
@@ -156,6 +196,10 @@ def fleet_rule_breakdown_check_job(spark: SparkSession, source: str) -> DataFram
     return fleet_rule_breakdown_check(**_with_jobs(spark, source))
 
 
+def breakdown_survival_job(spark: SparkSession, source: str) -> DataFrame:
+    return breakdown_survival(**_with_jobs(spark, source))
+
+
 def _with_jobs(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     tables = load_tables(spark, source, ["maintenance", "workshop_jobs"])
     return {"maintenance": tables["maintenance"], "jobs": tables["workshop_jobs"]}
