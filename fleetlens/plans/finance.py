@@ -18,7 +18,9 @@ from fleetlens.functions.columns import (
     parse_day_text,
     sum_or_zero,
 )
+from fleetlens.operators import levels
 from fleetlens.operators.scaling import standard_scale, z_scores
+from fleetlens.session import ship_by_value
 from fleetlens.sources.tables import load_table
 
 PRIORITY_EDGES = (-0.01, 10_000, 50_000, float("inf"))
@@ -213,6 +215,30 @@ def monthly_statement(finance: DataFrame) -> DataFrame:
     )
 
 
+def route_cost_levels(finance: DataFrame) -> DataFrame:
+    """When a route's weekly operating cost per ticket moved to another level, and by how much.
+
+    Transactions are summed by week first, so a series has one value a week however many tickets the route sells.
+    """
+    ship_by_value(levels)
+    once = finance.select(
+        "finance_id", "route_id", F.trunc(parse_day_text("date"), "week").alias("week"), "tickets_sold", "total_operational_cost"
+    ).dropna().dropDuplicates(["finance_id"])
+    weekly = (
+        once.groupBy("route_id", "week").agg(F.sum("total_operational_cost").alias("_cost"), F.sum("tickets_sold").alias("_tickets"))
+        .filter("_tickets > 0")
+        .select("route_id", "week", (F.col("_cost") / F.col("_tickets")).alias("cost"))
+    )
+
+    def body(pdf):
+        return levels.level_frame(pdf, "route_id", "week", "cost")
+
+    found = weekly.groupBy("route_id").applyInPandas(
+        body, "route_id string, first date, last date, n long, mean double, change double"
+    )
+    return found.toDF("route_id", "first_week", "last_week", "week_count", "cost_per_ticket", "change")
+
+
 # ---- jobs: (spark, source folder) -> DataFrame -------------------------------------------
 
 
@@ -260,3 +286,7 @@ def clean_for_export_job(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_statement_job(spark: SparkSession, source: str) -> DataFrame:
     return monthly_statement(load_table(spark, source, "finance"))
+
+
+def route_cost_levels_job(spark: SparkSession, source: str) -> DataFrame:
+    return route_cost_levels(load_table(spark, source, "finance"))

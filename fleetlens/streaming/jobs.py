@@ -32,7 +32,7 @@ DEMAND_COLUMNS = (
 )
 
 
-def _run(query_writer, checkpoint: str, available_now: bool = True):
+def run_stream(query_writer, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     q = writer.start()
@@ -93,7 +93,7 @@ class TripsIngest:
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         stream = stream_table(self.spark, source_path, "trips", max_files_per_trigger)
-        _run(stream.writeStream.foreachBatch(self._batch), f"{self.state}/checkpoint")
+        run_stream(stream.writeStream.foreachBatch(self._batch), f"{self.state}/checkpoint")
 
     def trips(self) -> DataFrame:
         return self.table.read()
@@ -175,7 +175,7 @@ class FleetState:
         def sink(df: DataFrame, batch_id: int) -> None:
             write_batch(df, f"{self.state}/latest", batch_id)
 
-        _run(latest.writeStream.outputMode("update").foreachBatch(sink), f"{self.state}/checkpoint")
+        run_stream(latest.writeStream.outputMode("update").foreachBatch(sink), f"{self.state}/checkpoint")
 
     def latest(self) -> DataFrame:
         log = read_log(self.spark, f"{self.state}/latest", MAINTENANCE)
@@ -242,7 +242,7 @@ def finance_stream_settlement_recon(spark: SparkSession, source: str, state_dir:
     def sink(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{state}/result")
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(sink), f"{state}/checkpoint")
+    run_stream(agg.writeStream.outputMode("complete").foreachBatch(sink), f"{state}/checkpoint")
     out = spark.read.parquet(f"{state}/result")
     zero = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
             for c in ("tickets_sold", "net_revenue", "settlement_amount", "total_settlement_diff")}
@@ -279,7 +279,7 @@ class FinanceLoad:
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         stream = stream_table(self.spark, source_path, "finance", max_files_per_trigger)
-        _run(stream.writeStream.foreachBatch(self._batch), f"{self.state}/checkpoint")
+        run_stream(stream.writeStream.foreachBatch(self._batch), f"{self.state}/checkpoint")
 
     def table(self) -> DataFrame:
         return read_log(self.spark, f"{self.state}/table", self.schema).select(*FINANCE_LOAD_COLUMNS)

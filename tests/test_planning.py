@@ -1,16 +1,18 @@
-"""Forecasts that add up, time to breakdown, parts needed together: against SQL or plain versions."""
+"""Forecasts that add up, time to breakdown, parts needed together, use of parts, cost levels: against plain versions."""
 
 import datetime as dt
+import math
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from conftest import assert_same_rows, sf_dir
+from conftest import assert_same_rows, duck, sf_dir
 from fleetlens.operators.itemsets import association_rules
 from fleetlens.operators.reconcile import reconcile
 from fleetlens.operators.survival import kaplan_meier
-from fleetlens.plans import forecast_model, stock, workshop
+from fleetlens.operators.levels import level_starts, noise_penalty
+from fleetlens.plans import finance, forecast_model, stock, workshop
 from fleetlens.plans.reference_sql import reference_sql
 from fleetlens.sources.tables import load_table
 
@@ -122,3 +124,89 @@ def test_parts_used_together(spark):
     }
     none = spark.createDataFrame([], "fleet_id string, date timestamp, spare_part_id string")
     assert stock.parts_used_together(none).count() == 0
+
+
+def plain_levels(values, penalty):
+    """All divisions of a short series, the best by cost, then number of levels, then earliest changes."""
+    n, found = len(values), []
+    for cuts in range(n):
+        for starts in combinations(range(1, n), cuts):
+            edges = [0, *starts, n]
+            runs = [values[a:b] for a, b in zip(edges, edges[1:])]
+            cost = sum(((run - run.mean()) ** 2).sum() for run in runs) + penalty * len(runs)
+            found.append((round(cost, 9), len(runs), edges[:-1]))
+    return min(found)[2]
+
+
+def test_levels_are_the_best_division():
+    rng = np.random.default_rng(3)
+    for _ in range(150):
+        values = rng.integers(0, 4, rng.integers(1, 10)).astype(float)
+        for penalty in (0.0, 0.5, 3.0, noise_penalty(values)):
+            assert level_starts(values, penalty) == plain_levels(values, penalty), (values, penalty)
+
+
+def test_planted_changes_are_found_and_flat_series_have_none():
+    rng = np.random.default_rng(5)
+    noise = rng.normal(0, 1, 400)
+    steps = np.repeat([10.0, 30.0, 5.0, 12.0], 100)
+    assert level_starts(noise + steps, noise_penalty(noise + steps)) == [0, 100, 200, 300]
+    assert level_starts(noise, noise_penalty(noise)) == [0] and level_starts(np.full(90, 0.1), 0.0) == [0]
+
+
+def test_cost_levels_example(spark):
+    # Made-up transactions: ten weeks at a cost of 10 a ticket, then ten at 20; one row is repeated, one has no tickets.
+    monday = dt.date(2025, 1, 6)
+    rows = [(i, str(monday + dt.timedelta(weeks=i, days=i % 7)), "R", 2, 20 if i < 10 else 40) for i in range(20)]
+    rows += [rows[0], (99, "junk", "R", 1, 900), (98, "2025-12-25", "R", 0, 900), (97, "2025-01-07", None, 1, 900)]
+    frame = spark.createDataFrame(rows, "finance_id long, date string, route_id string, tickets_sold long, total_operational_cost long")
+    week = lambda i: monday + dt.timedelta(weeks=i)
+    assert sorted(map(tuple, finance.route_cost_levels(frame).collect())) == [
+        ("R", week(0), week(9), 10, 10.0, None), ("R", week(10), week(19), 10, 20.0, 10.0),
+    ]
+
+
+def plain_part_forecasts(source):
+    """Day by day over the whole ledger."""
+    moves = duck(source).sql("""
+        SELECT DISTINCT ON (move_id) spare_part_id, epoch_us(moved_at) // 86400000000 AS day, lower(trim(move_type)) AS kind, quantity
+        FROM part_moves WHERE moved_at IS NOT NULL AND spare_part_id IS NOT NULL AND quantity IS NOT NULL
+            AND lower(trim(move_type)) IN ('masuk', 'keluar', 'opname')
+    """).fetchall()
+    end, demand, first = max(day for _, day, *_ in moves), {}, {}
+    for part, day, kind, quantity in moves:
+        first[part] = min(first.get(part, day), day)
+        demand[part, day] = demand.get((part, day), 0) + (quantity if kind == "keluar" else 0)
+    out = {}
+    for part, begun in first.items():
+        series = [max(demand.get((part, day), 0), 0) for day in range(begun, end + 1)]
+        size = interval = last = None
+        errors, rolling = [], []
+        for i, used in enumerate(series):
+            if size is not None:
+                errors.append((size / interval - used) ** 2)
+                before = series[max(i - 7, 0) : i]
+                rolling.append((sum(before) / len(before) - used) ** 2)
+            if used and size is None:
+                size, interval, last = used, max(i, 1), i
+            elif used:
+                size, interval, last = size + (used - size) / 10, interval + (i - last - interval) / 10, i
+        mean = lambda e: math.sqrt(sum(e) / len(e)) if e else None
+        out[part] = (sum(map(bool, series)), size, interval, size / interval if size else 0.0, mean(errors), mean(rolling))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_part_forecasts_equal_a_walk_through_all_days(spark, scale):
+    found = {r.spare_part_id: tuple(r)[1:] for r in stock.part_demand_forecast_job(spark, sf_dir(scale)).collect()}
+    want = plain_part_forecasts(sf_dir(scale))
+    assert found.keys() == want.keys() and all(found[k] == pytest.approx(want[k]) for k in want)
+
+
+def test_part_forecast_examples(spark):
+    # Made-up moves: P is used on its fifth and ninth day, Q never.
+    rows = [(i, dt.datetime(2025, 5, d), part, kind, n) for i, (d, part, kind, n) in enumerate([(1, "P", "Masuk", 9), (5, "P", "Keluar", 4), (9, "P", " keluar", 2), (9, "Q", "Opname", 3)])]
+    frame = spark.createDataFrame(rows, "move_id long, moved_at timestamp, spare_part_id string, move_type string, quantity long")
+    p, q = sorted(stock.part_demand_forecast(frame).collect())
+    assert (p.demand_days, p.demand_size, p.demand_interval, p.daily_forecast) == (2, pytest.approx(3.8), 4.0, pytest.approx(0.95))
+    assert p.rmse == 1.0 and tuple(q) == ("Q", 0, None, None, 0.0, None, None)

@@ -1,18 +1,21 @@
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from conftest import assert_same_rows, sf_dir
 from fleetlens.operators.snapshot import latest_by_key
 from fleetlens.plans.finance import settlement_recon
 from fleetlens.plans.maintenance import fleet_health_rule, kir_certificate_status, vehicle_latest_snapshot
 from fleetlens.plans.operations import trip_daily_demand
+from fleetlens.plans.reference_sql import reference_sql
+from fleetlens.schemas import MAINTENANCE
 from fleetlens.sources.tables import load_table
-from fleetlens.streaming import jobs
+from fleetlens.streaming import inspections, jobs
 
 
 def split_files(table: str, parts: int, sort_by: str | None = None, reverse: bool = False) -> list[str]:
@@ -152,3 +155,40 @@ def test_merges_into_one_state_keep_all_rows(spark, scratch, order):
         for half in order:
             got = job(spark, f"{scratch}/{half}", f"{scratch}/{job.__name__}", batch=f"half{half}")
         assert rows(got, [key, want.columns[1]]) == rows(want, [key, want.columns[1]])
+
+
+@pytest.mark.parametrize("late_first", [False, True])
+def test_missing_inspections_in_any_order_and_after_a_restart(spark, scratch, late_first):
+    files, source = split_files("maintenance", 3, "date", reverse=late_first), os.path.join(scratch, "in")
+    seen = []
+    for arrived in (files[:1], files[1:2], files[:1], files[2:], []):
+        feed(arrived, source)
+        job = inspections.MissingInspections(spark, os.path.join(scratch, "state"))
+        job.run(source)
+        seen.append(job.alerts().count())
+    assert_same_rows(job.alerts(), reference_sql("missing_inspection_stream"), sf_dir("sf0.001"))
+    assert seen[0] > 0 and seen[-1] == seen[-2]
+
+
+def test_missing_inspections_of_a_whole_table(spark):
+    assert_same_rows(inspections.missing_inspection_stream(spark, sf_dir("odd")), reference_sql("missing_inspection_stream"), sf_dir("odd"))
+
+
+def test_silent_bus_is_noticed_without_a_record_of_its_own(spark, scratch):
+    # Made-up inspections: A goes silent; B's records move time on; a late record of A withdraws the alert.
+    source, job = os.path.join(scratch, "in"), inspections.MissingInspections(spark, os.path.join(scratch, "state"))
+
+    def arrive(*rows):
+        at = [(bus, datetime(2025, month, day)) for bus, month, day in rows]
+        frame = spark.createDataFrame(at, "fleet_id string, date timestamp")
+        frame.select(*(F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in MAINTENANCE)).write.mode("append").parquet(source)
+        job.run(source)
+        return sorted((r.fleet_id, r.last_inspected_at.day, r.resumed_at and r.resumed_at.day) for r in job.alerts().collect())
+
+    assert arrive(("A", 5, 1), ("B", 5, 1)) == []
+    assert arrive(("B", 5, 15)) == []
+    assert arrive((None, 5, 16)) == [("A", 1, None)]
+    assert arrive(("B", 5, 29)) == [("A", 1, None)]
+    assert arrive(("A", 5, 30)) == [("A", 1, 30)]
+    assert arrive(("A", 5, 15)) == [("A", 15, 30)]
+    assert arrive(("A", 5, 20)) == []
