@@ -199,7 +199,7 @@ def monthly_statement(finance: DataFrame) -> DataFrame:
     sums = [F.count("*").alias("transaction_count")]
     sums += [sum_or_zero(c).alias(c) for c in ("net_revenue", "total_operational_cost", "net_profit")]
     months = (
-        once.cube("month", "route_id").agg(F.grouping_id().alias("_level"), *sums)
+        once.groupingSets([["month", "route_id"], ["month"]], "month", "route_id").agg(F.grouping_id().alias("_level"), *sums)
         .where("_level = 1 or (_level = 0 and route_id is not null)")
     )
     route = Window.partitionBy("_level", "route_id")

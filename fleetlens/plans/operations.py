@@ -277,11 +277,23 @@ def _category_words(kept: DataFrame) -> DataFrame:
     return text.keyword_words(kept, "feedback_text_clean", ["complaint_category", "operational_id"])
 
 
+def _top_category_words(kept: DataFrame) -> DataFrame:
+    """Keywords and word totals per complaint category.
+
+    Passengers often write the same few words, so equal comments are counted first and split into words once.
+    """
+    comments = kept.groupBy("complaint_category", "feedback_text_clean").agg(
+        F.count(F.lit(1)).alias("comments"), F.min("operational_id").alias("operational_id")
+    )
+    words = text.keyword_words(comments, "feedback_text_clean", ["complaint_category", "operational_id", "comments"])
+    return text.top_words(words, ["complaint_category"], ["operational_id", "pos"], times="comments")
+
+
 def feedback_keywords_by_category(trips: DataFrame) -> DataFrame:
     """Six most frequent meaningful words per complaint category."""
     kept = kept_feedback(trips)
     cats = kept.select("complaint_category").distinct()
-    kw = text.top_words(_category_words(kept), ["complaint_category"], ["operational_id", "pos"])
+    kw = _top_category_words(kept)
     return cats.join(kw, cats.complaint_category.eqNullSafe(kw.complaint_category), "left").select(
         cats.complaint_category,
         F.coalesce(kw.keywords, F.lit("")).alias("keywords"),
@@ -318,7 +330,7 @@ def feedback_clusters_rule(trips: DataFrame) -> DataFrame:
     """Feedback grouped by complaint category, each group profiled with keywords."""
     kept = kept_feedback(trips)
     prof = _category_profiles(kept)
-    kw = text.top_words(_category_words(kept), ["complaint_category"], ["operational_id", "pos"])
+    kw = _top_category_words(kept)
     joined = prof.join(kw, prof.complaint_category.eqNullSafe(kw.complaint_category), "left")
     return joined.select(
         prof.code.alias("feedback_cluster"),

@@ -87,12 +87,28 @@ def _union(frames):
     return out
 
 
+RULE_SERIES = "holt_winters series=0; rolling_average series=all"
+
+
+def operations_metrics(
+    spark: SparkSession, mape: float | None, series: str, accuracy: float | None, branch: str,
+    clusters: feedback_model.FeedbackClusters | None,
+) -> DataFrame:
+    """Headline metrics of the forecast, the delay model and the feedback clusters, null where a rule was used."""
+    return _union([
+        literal_metric(spark, "I1.1", mape, series),
+        literal_metric(spark, "I1.2", accuracy, f"branch={branch}; target=delay_minutes>=30"),
+        literal_metric(spark, "I1.3", None if clusters is None else clusters.silhouette,
+                       "branch=rule" if clusters is None else f"branch=kmeans; k={clusters.k}; centroid silhouette"),
+    ])
+
+
 def operations_family(trips: DataFrame, method: str = "auto", seed: int = 42) -> Family:
     """Forecast, delay risk and feedback clusters from one read of trips."""
     spark = trips.sparkSession
     if method == "rule":
         forecast, mape = operations.forecast_demand_rule(trips), None
-        series_notes = "holt_winters series=0; rolling_average series=all"
+        series_notes = RULE_SERIES
         delay = operations.delay_risk_rule(trips)
         delay_m = delay_model.DelayModel(None, "rule", 0, None)
         clusters, fitted = operations.feedback_clusters_rule(trips), None
@@ -107,12 +123,7 @@ def operations_family(trips: DataFrame, method: str = "auto", seed: int = 42) ->
         delay = operations.summarize_delay_risk(delay_m.scored)
         fitted = feedback_model.fit_feedback_clusters(trips, seed)
         clusters = feedback_model.feedback_clusters_model(trips, fitted, seed)
-    metrics = _union([
-        literal_metric(spark, "I1.1", mape, series_notes),
-        literal_metric(spark, "I1.2", delay_m.accuracy, f"branch={delay_m.method}; target=delay_minutes>=30"),
-        literal_metric(spark, "I1.3", None if fitted is None else fitted.silhouette,
-                       "branch=rule" if fitted is None else f"branch=kmeans; k={fitted.k}; centroid silhouette"),
-    ])
+    metrics = operations_metrics(spark, mape, series_notes, delay_m.accuracy, delay_m.method, fitted)
     reports = {"I1_1_forecast_demand": forecast, "I1_2_delay_risk": delay, "I1_3_feedback_clusters": clusters}
     return Family(reports, metrics, {"delay": delay_m.method, "feedback": "rule" if fitted is None else "kmeans"})
 
@@ -166,13 +177,13 @@ def finance_family(fin: DataFrame, method: str = "auto", seed: int = 42) -> Fami
 
 
 def model_metrics_rule(tables: dict[str, DataFrame]) -> DataFrame:
-    """The nine headline metrics with every report on its rule branch."""
-    fams = [
-        operations_family(tables["trips"], "rule"),
-        fleet_family(tables["maintenance"], "rule"),
-        finance_family(tables["finance"], "rule"),
-    ]
-    return _union([f.metrics for f in fams])
+    """The nine headline metrics with every report on its rule branch.
+
+    The rules for trips have no quality to measure, so their reports need not be built.
+    """
+    fams = [fleet_family(tables["maintenance"], "rule"), finance_family(tables["finance"], "rule")]
+    trips = operations_metrics(tables["trips"].sparkSession, None, RULE_SERIES, None, "rule", None)
+    return _union([trips, *(f.metrics for f in fams)])
 
 
 def run_manifest(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,18 @@ def quarantine_invalid_rows_job(spark: SparkSession, source: str, out_dir: str |
 
 def write_quarantined(tables: dict[str, DataFrame], out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """Split ``tables`` into valid and quarantined rows, replacing earlier ones; the valid tables and the counts."""
-    spark, root, valid, counts = next(iter(tables.values())).sparkSession, out_dir.rstrip("/"), {}, []
-    for name in TABLE_NAMES:
+    spark, root = next(iter(tables.values())).sparkSession, out_dir.rstrip("/")
+
+    def split(name: str) -> tuple[DataFrame, DataFrame]:
         parts = quarantine(tables[name], name)
         parts.valid.write.mode("overwrite").parquet(f"{root}/valid/{name}.parquet")
         parts.rejected.write.mode("overwrite").parquet(f"{root}/quarantine/{name}.parquet")
-        valid[name] = spark.read.schema(tables[name].schema).parquet(f"{root}/valid/{name}.parquet")
+        valid = spark.read.schema(tables[name].schema).parquet(f"{root}/valid/{name}.parquet")
         rejected = spark.read.parquet(f"{root}/quarantine/{name}.parquet")
-        outcomes = valid[name].select(F.lit("valid").alias("outcome")).unionByName(rejected.select("outcome"))
-        counts.append(outcomes.groupBy("outcome").agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "outcome", "row_count"))
-    return valid, reduce(DataFrame.unionByName, counts)
+        outcomes = valid.select(F.lit("valid").alias("outcome")).unionByName(rejected.select("outcome"))
+        return valid, outcomes.groupBy(F.lit(name).alias("table_name"), "outcome").agg(F.count("*").alias("row_count"))
+
+    # The tables do not depend on each other, so the cluster works on all of them at once.
+    with ThreadPool(len(TABLE_NAMES)) as pool:
+        valid, counts = zip(*pool.map(split, TABLE_NAMES))
+    return dict(zip(TABLE_NAMES, valid)), reduce(DataFrame.unionByName, counts)
