@@ -3,7 +3,7 @@
 A turn is ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break.  The segments are encoded
 on their own and the reserved ids are put between them, so that no text can produce one.  In text, ``<|`` is
 escaped with a backslash after the ``<``, and a backslash run that already stands there grows by one, which
-``unescape`` undoes.  The mask marks the tokens of assistant texts; it follows from running sums over the segments'
+``unescape`` undoes.  Line breaks and backslashes in a role are escaped as well.  The mask marks the tokens of assistant texts; it follows from running sums over the segments'
 lengths.
 
 A null role or text counts as empty.  Rows with equal conversation and turn are formatted each on its own.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import byte_encoding, encode_with_added, ship_workers
+from fleetlens.llm.common import byte_encoding, encode_text, ship_workers
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -37,6 +37,15 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*+)\|", r"<\1|", text)
 
 
+def escape_role(role: str) -> str:
+    """A role ends at the line break, so one inside it is written as a backslash and an n."""
+    return escape(role).replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def unescape_role(role: str) -> str:
+    return unescape(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role))
+
+
 def _encoding(path: str):
     """The byte-level encoder with the two markers on the first free ids, and those ids."""
     encoding, _ = byte_encoding(path)
@@ -49,7 +58,7 @@ def assemble(encoding, start_id: int, end_id: int, roles: list[str], texts: list
     newline = encoding.encode_ordinary("\n")
     segments, learned = [], []
     for role, text in zip(roles, texts):
-        segments += [[start_id], encoding.encode_ordinary(escape(role) + "\n"), encoding.encode_ordinary(escape(text)), [end_id, *newline]]
+        segments += [[start_id], encode_text(encoding, escape_role(role) + "\n"), encode_text(encoding, escape(text)), [end_id, *newline]]
         learned.append(role == LEARNED_ROLE)
     ends = np.cumsum([0, *map(len, segments)])
     change = np.zeros(ends[-1] + 1, dtype=np.int32)
@@ -92,7 +101,7 @@ def read_turns(formatted: DataFrame, tokenizer: str) -> DataFrame:
                 role, text = encoding.decode_bytes(ids[first + 1 : last].tolist()).decode().split("\n", 1)
                 learned = encoding.decode_bytes(ids[mask == 1].tolist()).decode()
                 whole = len(encoding.decode_bytes(ids.tolist()).decode())
-                rows.append((unescape(role), unescape(text), unescape(learned), whole))
+                rows.append((unescape_role(role), unescape(text), unescape(learned), whole))
             out = pd.DataFrame(rows, columns=["role", "text", "learned", "n_chars"])
             out.insert(0, "turn", batch["turn"].to_numpy())
             out.insert(0, "conv_id", batch["conv_id"].to_numpy())

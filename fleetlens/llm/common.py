@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 from collections.abc import Callable
 
@@ -31,19 +32,31 @@ def map_documents(docs: DataFrame, run: Callable, schema: str) -> DataFrame:
     return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def one_row_each(docs: DataFrame, document: Column, kept: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``document`` that is in the only column of ``kept``.
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, led by as many underscores as it takes to differ from all columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def rows_of(docs: DataFrame, document: Column, kept: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``document`` is in the only column of ``kept``; all columns stay as they are.
 
     ``document`` is a struct that tells documents apart.  Structs with nulls in the same places are equal, so rows
     without an id are found too.
     """
-    same = Window.partitionBy("_document").orderBy(F.xxhash64(*docs.columns))
-    return (
-        docs.withColumn("_document", document)
-        .join(kept.toDF("_document"), "_document", "left_semi")
-        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
-        .select(*docs.columns)
-    )
+    name = free_name(docs, "_document")
+    return docs.withColumn(name, document).join(kept.toDF(name), name, "left_semi").drop(name)
+
+
+def one_row_each(docs: DataFrame, document: Column, kept: DataFrame) -> DataFrame:
+    """As ``rows_of``, but only one row for each document; which one is settled by the columns' values."""
+    name, copy = free_name(docs, "_document"), free_name(docs, "_copy")
+    values = [F.col(f"`{f.name.replace('`', '``')}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    first = Window.partitionBy(name).orderBy(F.xxhash64(*values))
+    found = rows_of(docs, document, kept).withColumn(name, document).withColumn(copy, F.row_number().over(first))
+    return found.where(F.col(copy) == 1).drop(name, copy)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -101,8 +114,28 @@ def byte_encoding(path: str, reserved: dict[str, int] | None = None):
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added | (reserved or {})), added
 
 
+# White space as Unicode defines it, in runs that the splitting pattern above cannot take at once.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+def encode_text(encoding, text: str) -> list[int]:
+    """Ids of ``text`` of any length and content.
+
+    A run of white space is one piece without its last character, which belongs to what follows.  Long runs are cut out
+    by that rule before the pattern sees them.
+    """
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def encode_with_added(encoding, added: dict[str, int], text: str) -> list[int]:
     """Ids of ``text``; the vocabulary's added tokens keep their own ids where their text occurs."""
-    if any(token in text for token in added):
-        return encoding.encode(text, allowed_special=set(added), disallowed_special=())
-    return encoding.encode_ordinary(text)
+    if not any(token in text for token in added):
+        return encode_text(encoding, text)
+    parts = re.split("(" + "|".join(map(re.escape, added)) + ")", text)
+    return [i for k, part in enumerate(parts) for i in ([added[part]] if k % 2 else encode_text(encoding, part))]

@@ -7,7 +7,7 @@ votes of all documents estimates how reliable each labeler is; a logistic classi
 trained on the resulting probabilities.  It decides on the looser spans.  Spans of the four strict kinds that
 pass their own checks always count.
 
-Null and empty texts have no spans.
+Null and empty texts have no spans.  Rows that repeat are searched each on their own.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import read_table, ship_workers
+from fleetlens.llm.common import map_documents, read_table, ship_workers
 
 STRICT = ("email", "ip", "card", "phone")
 KINDS = (*STRICT, "spelled_email", "number")
@@ -32,10 +32,15 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# After a plain "at" the dots must be spelled out too; after a bracketed one they may stand as they are.
 _SPELLED = re.compile(
-    r"\b[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]|\bat\b) ?[A-Za-z0-9-]{1,64}(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[A-Za-z0-9-]{1,64})+\b"
+    r"\b[a-z0-9._%+-]{1,64} ?(?:(?:\(at\)|\[at\]) ?[a-z0-9-]{1,64}(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[a-z0-9-]{1,64}|\.[a-z0-9-]{1,64})+"
+    r"|\bat\b ?[a-z0-9-]{1,64}(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[a-z0-9-]{1,64})+)\b", re.I
 )
-_NUMBER = re.compile(r"(?<![\w.,+$#/=-])[0-9](?:[\x20()/.-]{0,2}[0-9])++(?![\w%=])")
+_SPELLED_SIGN = re.compile(r"\bdot\b|[(\[]at[)\]]", re.I)
+# What follows is checked apart: as part of the pattern it would be tried again from each number of a long list.
+_NUMBER = re.compile(r"(?<![\w.,+$#/=-])[0-9](?:[\x20()/.-]{0,2}[0-9])++")
+_RUNS_ON = re.compile(r"[\w%=]")
 
 # Top-level domains, trunk and area prefixes and card issuer prefixes that real data start or end with.
 DOMAINS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "it", "nl", "eu")
@@ -103,8 +108,8 @@ def candidates(text: str) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, votes)`` of all strict spans and of the looser ones that none of them touches."""
     strict = strict_spans(text)
     out = [(s, e, k, votes(text, s, e, k, True)) for s, e, k in strict]
-    loose = [(*m.span(), "spelled_email") for m in _SPELLED.finditer(text)] if re.search(r"\bdot\b", text) else []
-    loose += [(*m.span(), "number") for m in _NUMBER.finditer(text) if m.end() - m.start() >= 7]
+    loose = [(*m.span(), "spelled_email") for m in _SPELLED.finditer(text)] if _SPELLED_SIGN.search(text) else []
+    loose += [(*m.span(), "number") for m in _NUMBER.finditer(text) if m.end() - m.start() >= 7 and not _RUNS_ON.match(text, m.end())]
     taken = sorted((s, e) for s, e, _ in strict)
     at, reach = 0, 0
     for s, e, k in sorted(loose):
@@ -208,7 +213,7 @@ def find(docs: DataFrame, model: dict[tuple[str, str], float] | None = None, lea
 
     ship_workers()
     counts = ", ".join(f"n_{k} long" for k in STRICT)
-    return _texts(docs).mapInPandas(run, f"doc_id long, {counts}, base_sha256 string, spans string")
+    return map_documents(_texts(docs), run, f"doc_id long, {counts}, base_sha256 string, spans string")
 
 
 def mask(docs: DataFrame, model: dict[tuple[str, str], float] | None = None, least: float = 0.9) -> DataFrame:

@@ -22,11 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import read_table, ship_workers
-from fleetlens.session import work_dir
+from fleetlens.session import materialize, work_dir
 
 LENGTH = 100
 GRAM = 24
@@ -280,16 +280,43 @@ def cut(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     return filled.mapInArrow(run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
+def with_unique_ids(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``texts`` with a ``doc_id`` of its own for each row, and which ones replace which, if any do.
+
+    The first of the rows that share an id keeps it.  The others, and rows without an id, get ids above all given ones.
+    """
+    shared = materialize(texts.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"))
+    if shared.isEmpty():
+        return texts, None
+    same = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    id_only = F.col("texts.doc_id").eqNullSafe(F.col("shared.doc_id"))
+    members = texts.alias("texts").join(shared.alias("shared"), id_only).select("texts.*")
+    members = materialize(members.withColumn("_nth", F.row_number().over(same)).withColumn("_new", F.monotonically_increasing_id()))
+    highest = texts.agg(F.coalesce(F.max("doc_id"), F.lit(0)).alias("_highest"))
+    new_id = F.when((F.col("_nth") == 1) & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(F.col("_highest") + 1 + F.col("_new"))
+    renamed = materialize(members.join(F.broadcast(highest)).select(new_id.alias("doc_id"), F.col("doc_id").alias("given_id"), "text"))
+    others = texts.alias("texts").join(shared.alias("shared"), id_only, "left_anti")
+    return others.unionByName(renamed.drop("given_id")), renamed.select("doc_id", "given_id")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Every document without the text that stands before; see ``cut`` for the columns.  Ids must be unique."""
+    """Every document without the text that stands before; see ``cut`` for the columns.
+
+    Each row counts as a document.  Of rows that share an id, one stands in that id's place, and the others come after
+    all documents, as rows without an id do; so one copy of a repeated row keeps its text.
+    """
     ship_workers()
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts, renamed = with_unique_ids(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     table = f"{work_dir(spark, 'suffixes')}/spans"
     compare_suffixes(suffix_records(texts)).write.parquet(table)
     spans = spark.read.parquet(table)
     later = compare_runs(fetch_runs(texts, spans.where("runs > 0")))
-    return cut(texts, spans.where("runs < 0").unionByName(later))
+    left = cut(texts, spans.where("runs < 0").unionByName(later))
+    if renamed is None:
+        return left
+    named = F.when(F.col("_renamed"), F.col("given_id")).otherwise(F.col("doc_id"))
+    return left.join(renamed.withColumn("_renamed", F.lit(True)), "doc_id", "left").select(named.alias("doc_id"), *left.columns[1:])
 
 
 def repeated_text_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,22 +4,22 @@ The distinct words of a batch form a trie, walked depth first.  Each node holds
 encoding; a child's follows from those of its ancestors, so that the encoding of a shared prefix is found once.
 A last token fits when merging would not have joined it with, or cut into, the token before it.
 
-Null and empty texts have no tokens.
+Null and empty texts have no tokens.  Rows that repeat are encoded each on their own.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import byte_letters, read_table, ship_workers, tokenizer_path
+from fleetlens.llm.common import byte_letters, map_documents, read_table, ship_workers, tokenizer_path
 
 
 class TrieBPE:
@@ -127,36 +127,30 @@ class TrieBPE:
 
 
 class TextCodec:
-    """Whole texts to ids (little-endian, 4 bytes each) and back, remembering up to ``memory`` words."""
+    """Whole texts to ids (little-endian, 4 bytes each), remembering up to ``memory`` words."""
 
     def __init__(self, path: str, memory: int = 500_000):
         import regex
 
         self.bpe, self.memory = TrieBPE(path), memory
         self.token_ids = [i.to_bytes(4, "little") for i in self.bpe.ids]
-        self.token_names = [name + " " for name in self.bpe.names]
         self.letters = byte_letters()
         self.pieces = regex.compile(self.bpe.pre_split)
         self.reserved = re.compile("(" + "|".join(map(re.escape, self.bpe.added)) + ")")
         self.ids: dict[str, bytes] = {}
-        self.words: dict[str, str] = {}  # decoded: token texts, each with a space after it
 
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks between spaces that are new; when too many are known, keep those in use."""
         if len(self.ids) > self.memory:
             self.ids = {c: self.ids[c] for c in chunks if c in self.ids}
-            self.words = {c: self.words[c] for c in self.ids}
             self.bpe.checked.clear()
         new = {c: self.pieces.findall(c) for c in chunks if c not in self.ids}
         for words in new.values():
             words[:] = [w if w.isascii() and w.isprintable() else "".join(map(self.letters.__getitem__, w.encode())) for w in words]
-        ids, names = self.token_ids.__getitem__, self.token_names.__getitem__
-        coded, decoded = {}, {}
-        for word, found in self.bpe.encode_words({w for words in new.values() for w in words}):
-            coded[word], decoded[word] = b"".join(map(ids, found)), "".join(map(names, found))
+        encoded = self.bpe.encode_words({w for words in new.values() for w in words})
+        coded = {word: b"".join(map(self.token_ids.__getitem__, found)) for word, found in encoded}
         for chunk, words in new.items():
             self.ids[chunk] = b"".join(map(coded.__getitem__, words))
-            self.words[chunk] = "".join(map(decoded.__getitem__, words))
 
     def chunks(self, text: str) -> list[str]:
         if not text.isascii():
@@ -164,23 +158,14 @@ class TextCodec:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return text.lower().replace("\n", " ").split(" ")
 
-    def convert(self, texts: list[str]) -> list[tuple[bytes, str]]:
-        """Ids and decoded text of each text."""
+    def encode(self, texts: list[str]) -> list[bytes]:
         parts = [self.reserved.split(t) if "<|" in t else [t] for t in texts]
         cut = [[p if i % 2 else self.chunks(p) for i, p in enumerate(ps)] for ps in parts]
         self.learn({c for ps in cut for p in ps[::2] for c in p})
-        out = []
-        for ps in cut:
-            ids, words = [], []
-            for i, p in enumerate(ps):
-                if i % 2:
-                    ids.append(self.bpe.added[p].to_bytes(4, "little"))
-                    words.append(p + " ")
-                else:
-                    ids.extend(map(self.ids.__getitem__, p))
-                    words.extend(map(self.words.__getitem__, p))
-            out.append((b"".join(ids), "".join(words)[:-1]))
-        return out
+        return [
+            b"".join(self.bpe.added[p].to_bytes(4, "little") if i % 2 else b"".join(map(self.ids.__getitem__, p)) for i, p in enumerate(ps))
+            for ps in cut
+        ]
 
 
 def _groups(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
@@ -196,33 +181,39 @@ def _groups(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
         yield group
 
 
-def encode(docs: DataFrame, tokenizer: str, digests: bool = False) -> DataFrame:
-    """``doc_id``, the ids (binary, little-endian 32 bits each) and the decoded text of every document.
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``doc_id`` and the ``ids`` of every document (binary, little-endian 32 bits each)."""
 
-    With ``digests``, their number and SHA-256 digests instead: ``n_tokens``, ``ids_sha256``, ``decoded_sha256``.
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = TextCodec(tokenizer)
+        for batch in batches:
+            ids = [found for group in _groups(list(batch["text"])) for found in codec.encode(group)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
+
+    ship_workers()
+    return map_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), run, "doc_id long, ids binary")
+
+
+def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """``encoded`` (what ``encode`` returns, perhaps stored meanwhile) with the ``text`` that its ids stand for.
+
+    That is the text as the vocabulary knows it, in lower case and with a space between tokens.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = TextCodec(tokenizer)
+        bpe = TrieBPE(tokenizer)
+        texts = dict(zip(bpe.ids, bpe.names)) | {i: text for text, i in bpe.added.items()}
         for batch in batches:
-            rows = []
-            for group in _groups(list(batch["text"])):
-                for ids, decoded in codec.convert(group):
-                    if digests:
-                        rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-                    else:
-                        rows.append((ids, decoded))
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["ids", "decoded"]
-    kinds = ["long", "string", "string"] if digests else ["binary", "string"]
+            yield batch.assign(text=[" ".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"]])
+
     ship_workers()
-    schema = "doc_id long, " + ", ".join(f"{n} {k}" for n, k in zip(names, kinds))
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, schema)
+    return map_documents(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, text string")
 
 
 def encode_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every document's token ids and of the text they decode to."""
-    return encode(read_table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), digests=True)
+    """Digests of every document's token ids and of the text that these ids decode to."""
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    return decode(encode(read_table(spark, folder, "documents"), tokenizer), tokenizer).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -288,12 +288,21 @@ def test_trie_encodes_as_the_library_does(odd):
     library, codec, rng = Tokenizer.from_file(path), trie_bpe.TextCodec(path, memory=500), random.Random(1)
     texts = [t or "" for _, t, *_ in ODD] + ["".join(rng.choices("abcdefghi nopqrstuvw'ÉéßΣ.!?19\n\x1c", k=60)) for _ in range(2_000)]
     texts.append(unicodedata.normalize("NFD", "café Ångström İ"))
-    for text, (ids, decoded) in zip(texts, codec.convert(texts)):
-        want = library.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(ids, "<u4").tolist() == want and decoded == library.decode(want, skip_special_tokens=False), text
+    for text, ids in zip(texts, codec.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
     assert rows(trie_bpe.encode(odd, path))[1].ids == b""
 
 
+def test_stored_ids_decode_as_the_library_does(odd, empty):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_path("word_bpe_49k.json")
+    library, encoded = Tokenizer.from_file(path), trie_bpe.encode(odd, path)
+    for row in trie_bpe.decode(encoded, path).collect():
+        assert row.text == library.decode(np.frombuffer(row.ids, "<u4").tolist(), skip_special_tokens=False)
+    assert trie_bpe.decode(trie_bpe.encode(empty, path), path).count() == 0
+
+
 # Perplexity
 
 
