@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import byte_letters, map_documents, read_table, ship_workers, tokenizer_path
 
 
+ROWS_DECODED = 500  # at a time, as texts take many times the room of their ids
+
+
 class TrieBPE:
     """``encode_words`` for a ``tokenizers`` BPE file whose words end in a suffix such as ``</w>``."""
 
@@ -129,7 +132,7 @@ class TrieBPE:
 class TextCodec:
     """Whole texts to ids (little-endian, 4 bytes each), remembering up to ``memory`` words."""
 
-    def __init__(self, path: str, memory: int = 500_000):
+    def __init__(self, path: str, memory: int = 300_000):
         import regex
 
         self.bpe, self.memory = TrieBPE(path), memory
@@ -168,7 +171,7 @@ class TextCodec:
         ]
 
 
-def _groups(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
+def _groups(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
     """Runs of texts of about ``chars`` characters, so that the words held at once stay few."""
     group, held = [], 0
     for text in texts:
@@ -187,8 +190,10 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = TextCodec(tokenizer)
         for batch in batches:
-            ids = [found for group in _groups(list(batch["text"])) for found in codec.encode(group)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids})
+            at = 0
+            for group in _groups(batch["text"]):
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[at : at + len(group)].array, "ids": codec.encode(group)})
+                at += len(group)
 
     ship_workers()
     return map_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), run, "doc_id long, ids binary")
@@ -201,10 +206,13 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = TrieBPE(tokenizer)
-        texts = dict(zip(bpe.ids, bpe.names)) | {i: text for text, i in bpe.added.items()}
+        with open(tokenizer, encoding="utf-8") as f:
+            spec = json.load(f)
+        texts = {i: text for text, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        del spec
         for batch in batches:
-            yield batch.assign(text=[" ".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"]])
+            for part in (batch.iloc[at : at + ROWS_DECODED] for at in range(0, len(batch), ROWS_DECODED)):
+                yield part.assign(text=[" ".join(map(texts.__getitem__, array("I", ids))) for ids in part["ids"]])
 
     ship_workers()
     return map_documents(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, text string")
