@@ -115,7 +115,8 @@ def byte_encoding(path: str, reserved: dict[str, int] | None = None):
 
 
 # White space as Unicode defines it, in runs that the splitting pattern above cannot take at once.
-_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+LONG = 10_000
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 
 
 def encode_text(encoding, text: str) -> list[int]:
@@ -124,6 +125,8 @@ def encode_text(encoding, text: str) -> list[int]:
     A run of white space is one piece without its last character, which belongs to what follows.  Long runs are cut out
     by that rule before the pattern sees them.
     """
+    if len(text) < LONG:
+        return encoding.encode_ordinary(text)
     ids, at = [], 0
     for run in _LONG_SPACE.finditer(text):
         end = run.end() - (run.end() < len(text))

@@ -132,7 +132,7 @@ class TrieBPE:
 class TextCodec:
     """Whole texts to ids (little-endian, 4 bytes each), remembering up to ``memory`` words."""
 
-    def __init__(self, path: str, memory: int = 300_000):
+    def __init__(self, path: str, memory: int = 400_000):
         import regex
 
         self.bpe, self.memory = TrieBPE(path), memory
@@ -171,7 +171,7 @@ class TextCodec:
         ]
 
 
-def _groups(texts: list[str], chars: int = 2_000_000) -> Iterator[list[str]]:
+def _groups(texts: list[str], chars: int = 4_000_000) -> Iterator[list[str]]:
     """Runs of texts of about ``chars`` characters, so that the words held at once stay few."""
     group, held = [], 0
     for text in texts:
@@ -210,6 +210,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
             spec = json.load(f)
         texts = {i: text for text, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         del spec
+        texts = [texts.get(i) for i in range(max(texts) + 1)]
         for batch in batches:
             for part in (batch.iloc[at : at + ROWS_DECODED] for at in range(0, len(batch), ROWS_DECODED)):
                 yield part.assign(text=[" ".join(map(texts.__getitem__, array("I", ids))) for ids in part["ids"]])
