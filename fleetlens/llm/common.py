@@ -55,7 +55,8 @@ def one_row_each(docs: DataFrame, document: Column, kept: DataFrame) -> DataFram
     name, copy = free_name(docs, "_document"), free_name(docs, "_copy")
     values = [F.col(f"`{f.name.replace('`', '``')}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
     first = Window.partitionBy(name).orderBy(F.xxhash64(*values))
-    found = rows_of(docs, document, kept).withColumn(name, document).withColumn(copy, F.row_number().over(first))
+    # The semi-join has already dealt the rows out by document, so the window needs no further shuffle.
+    found = docs.withColumn(name, document).join(kept.toDF(name), name, "left_semi").withColumn(copy, F.row_number().over(first))
     return found.where(F.col(copy) == 1).drop(name, copy)
 
 
