@@ -23,13 +23,13 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def inspections(maintenance: DataFrame) -> DataFrame:
-    """One row per bus and timestamp with the worst status that the rule gives its records."""
+    """One row per bus and timestamp: the worst status that the rule gives its records, and the fewest days to expiry."""
     severity = F.array_position(F.array(*map(F.lit, (READY, NEEDS_SERVICE, UNFIT))), F.col("_status"))
     return (
         maintenance.filter(F.col("fleet_id").isNotNull() & F.col("date").isNotNull())
-        .select("fleet_id", "date", roadworthiness_rule().alias("_status"))
+        .select("fleet_id", "date", roadworthiness_rule().alias("_status"), "days_to_kir_expiry")
         .groupBy("fleet_id", "date")
-        .agg(F.max_by("_status", severity).alias("predicted_fleet_status"))
+        .agg(F.max_by("_status", severity).alias("predicted_fleet_status"), F.min("days_to_kir_expiry").alias("days_to_kir_expiry"))
     )
 
 
