@@ -70,11 +70,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     names = [c for c in groups.columns if c != key]
     large = groups.join(F.broadcast(groups.agg(F.sum("n").alias("_all")))).where("n * 1000 > _all")
     large = large.select(F.col(key).alias("_large"), F.struct(*names).alias("_group"))
-    small = groups.select(F.col(key).alias("_small"), F.struct(*names).alias("_rest"))
+    small = groups.select(F.col(key).cast("string").alias("_small"), F.struct(*names).alias("_rest"))
     spread = F.concat(F.lit("spread "), F.xxhash64(*rows.columns))
     found = (
         rows.join(F.broadcast(large), F.col(key) == F.col("_large"), "left")
-        .withColumn("_by", F.when(F.col("_large").isNull(), F.col(key)).otherwise(spread))
+        .withColumn("_by", F.when(F.col("_large").isNull(), F.col(key).cast("string")).otherwise(spread))
         .join(small.hint("merge"), F.col("_by") == F.col("_small"), "left")
     )
     group = F.coalesce("_group", "_rest")

@@ -1,11 +1,13 @@
 """Each operator against a brute-force version, an exact round trip or held-out data, on rows made up here."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import unicodedata
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -306,19 +308,79 @@ def test_stored_ids_decode_as_the_library_does(odd, empty):
 # Perplexity
 
 
-def test_perplexity_model_is_a_distribution_and_tells_junk(spark):
+def chain_text(rng, words, size=40):
+    """Made-up text in which each word is followed by one of three."""
+    at, out = rng.randrange(len(words)), []
+    for _ in range(size):
+        out.append(words[at])
+        at = (at * 3 + rng.randrange(3)) % len(words)
+    return " ".join(out)
+
+
+WORDS = "the house of green river and a stone walks slowly under old bridge with seven lamps in cold rain again".split()
+
+
+def plain_perplexity(trusted, text, spelled):
+    """Interpolated modified Kneser-Ney over word pairs, from dictionaries."""
+    table = perplexity.symbol_table()
+    words_of = lambda t: [perplexity.EDGE, *perplexity.words_of(t), perplexity.EDGE]
+    pairs_of = lambda t: list(zip(words_of(t), words_of(t)[1:]))
+    spell = lambda w: math.exp(sum(float(spelled[c]) for c in perplexity.spelling([w], table)[0]))
+
+    def cuts(counts):
+        n = [sum(c == k for c in counts.values()) for k in range(5)]
+        y = n[1] / max(n[1] + 2 * n[2], 1)
+        cut = [min(max(k - (k + 1) * y * n[k + 1] / n[k] if n[k] else 0.5, 0.1), k - 0.1) for k in (1, 2, 3)]
+        return {key: cut[min(c, 3) - 1] for key, c in counts.items()}
+
+    pairs = Counter(p for t in trusted for p in pairs_of(t))
+    kinds, after, words = Counter(w for _, w in pairs), Counter(), Counter()
+    off, off_kinds, saved = cuts(pairs), cuts(kinds), Counter()
+    for (u, w), n in pairs.items():
+        after[u] += n
+        words[w] += n
+        saved[u] += off[u, w]
+    rest, own, own_words = sum(off_kinds.values()) / len(pairs), Counter(pairs_of(text)), Counter(words_of(text)[1:])
+    total = 0.0
+    for u, w in pairs_of(text):
+        known = {x for x in (u, w) if words[x] > own_words[x]}
+        p = rest * spell(w) + ((kinds[w] - off_kinds[w]) / len(pairs) if w in known else 0)
+        p *= saved[u] / after[u] if u in known else 1
+        if pairs[u, w] > own[u, w]:
+            p += (pairs[u, w] - off[u, w]) / after[u]
+        total += math.log(p)
+    letters = sum(len(w) + 1 for w in words_of(text)[1:]) - own_words[perplexity.AGAIN]
+    return math.exp(-total / letters)
+
+
+@pytest.mark.parametrize("frequent", [2, 100_000])
+def test_perplexities_equal_plain_kneser_ney(spark, monkeypatch, frequent):
+    """With all n-grams but two scored by the join, and with all looked up before it."""
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    rng = random.Random(5)
+    trusted = [chain_text(rng, WORDS) for _ in range(60)]
+    others = [chain_text(rng, WORDS), "an unseen word the house", "stone stone stone walks", "Öl 12 %%% 😀 the", *trusted[:5]]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(trusted + others)], "doc_id long, text string, lang string").repartition(3)
+    good = docs.where("doc_id < 60")
+    spelled = perplexity.train_spelling(good)
+    assert np.allclose(np.exp(spelled.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(1), 1, atol=1e-4)
+    scores = perplexity.perplexities(docs, good).join(docs.withColumn("text_hash", F.xxhash64("text")), "text_hash")
+    found = rows(scores)
+    for i, text in enumerate(trusted + others):
+        assert found[i].perplexity == pytest.approx(plain_perplexity(trusted, text, spelled), rel=1e-4), text
+
+
+def test_judge_keeps_new_good_text_and_tells_junk_and_shuffled_words(spark):
     rng = random.Random(3)
-    words = ["the", "house", "of", "green", "river", "and", "a", "stone", "walks", "slowly"]
-    good = [" ".join(rng.choices(words, k=40)).capitalize() + "." for _ in range(400)]
+    good = [chain_text(rng, WORDS) for _ in range(1_600)]
     junk = [g.upper() for g in good[:10]] + [" ".join(w + "%%%" for w in g.split()) for g in good[10:20]] + ["stone " * 40] * 10
-    texts = [(i, t, "en") for i, t in enumerate(good + junk)] + [(1_000, None, None), (1_001, good[0], None)]
+    shuffled = [" ".join(rng.sample(g.split(), 40)) for g in good[:50]]
+    texts = [(i, t, "en") for i, t in enumerate(good + junk + shuffled)] + [(2_000, None, None), (2_001, good[0], None)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
-    trusted = docs.where("doc_id < 300")
-    model = perplexity.train(trusted)
-    assert np.allclose(np.exp(model.astype(float)).reshape(-1, perplexity.SYMBOLS).sum(1), 1, atol=1e-4)
-    found = rows(perplexity.judge(docs, trusted))
-    assert sum(found[i].kept for i in range(300, 400)) >= 98 and not any(found[i].kept for i in range(400, 430))
-    assert not found[1_000].kept and found[1_001].kept
+    found = rows(perplexity.judge(docs, docs.where("doc_id < 1000")))
+    assert sum(found[i].kept for i in range(1_000, 1_600)) >= 582  # 97%
+    assert not any(found[i].kept for i in range(1_600, 1_680))
+    assert not found[2_000].kept and found[2_001].kept
 
 
 def test_perplexity_without_trusted_text(odd, empty):
