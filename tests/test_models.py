@@ -59,6 +59,17 @@ def test_delay_tree_properties(spark):
     assert model.accuracy >= max(majority, 1 - majority) - 0.01
 
 
+def test_delay_tree_learns_from_very_many_route_names(spark):
+    # Made-up trips: each of 20,000 names occurs twice, and only a very frequent one with odd characters is late.
+    name = "it's \\ \"late\" __THIS__"
+    trips = load_table(spark, sf_dir("sf0.001"), "trips").limit(1)
+    rows = spark.range(50_000).select(F.when(F.col("id") < 10_000, name).otherwise(F.concat(F.lit("r"), F.col("id") % 20_000)).alias("route_name"))
+    late = F.when(F.col("route_name") == name, 45).otherwise(5).cast("long")
+    trips = rows.join(trips.drop("route_name"), how="cross").withColumn("delay_minutes", late)
+    scored = dm.fit_delay_model(trips).scored.groupBy("high_delay", "delay_risk_probability").count()
+    assert {tuple(r) for r in scored.collect()} == {(True, 1.0, 10_000), (False, 0.0, 40_000)}
+
+
 def test_single_class_falls_back_to_rule(spark):
     trips = load_table(spark, sf_dir("sf0.001"), "trips").withColumn("delay_minutes", F.lit(0).cast("long"))
     model = dm.fit_delay_model(trips)
