@@ -70,6 +70,13 @@ def test_delay_tree_learns_from_very_many_route_names(spark):
     assert {tuple(r) for r in scored.collect()} == {(True, 1.0, 10_000), (False, 0.0, 40_000)}
 
 
+def test_delay_scores_come_from_a_stored_table(spark):
+    trips = load_table(spark, sf_dir("sf0.001"), "trips")
+    scored = dm.fit_delay_model(trips).scored
+    assert scored.inputFiles() and not set(scored.inputFiles()) & set(trips.inputFiles())
+    assert scored.count() == trips.count()
+
+
 def test_single_class_falls_back_to_rule(spark):
     trips = load_table(spark, sf_dir("sf0.001"), "trips").withColumn("delay_minutes", F.lit(0).cast("long"))
     model = dm.fit_delay_model(trips)
