@@ -444,3 +444,10 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
     left = packed.select("doc_id").distinct().count()
     assert 0.5 * docs.count() < left < docs.count()
     assert corpus_pipeline.mask_personal_data(spark, docs, folder).schema == docs.schema
+
+
+def test_most_frequent_takes_equal_counts_together(spark):
+    weights = spark.createDataFrame([(i, n, 0.5) for i, n in enumerate([9, 7, 7, 4, 4, 4, 2])], "gram long, n long, weight double")
+    found = {most: sorted(r.n for r in perplexity.most_frequent(weights, most).collect()) for most in (0, 2, 5, 6, 100)}
+    assert found == {0: [], 2: [9], 5: [7, 7, 9], 6: [4, 4, 4, 7, 7, 9], 100: [2, 4, 4, 4, 7, 7, 9]}
+    assert perplexity.most_frequent(weights.limit(0), 5).count() == 0
