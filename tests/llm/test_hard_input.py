@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import chat, exact_dedup, packing, perplexity, pii, simhash, suffix_dedup, trie_bpe
-from fleetlens.llm.common import byte_encoding, encode_text, encode_with_added, tokenizer_path
+from fleetlens.llm.common import byte_encoding, encode_text, encode_with_added, part_by_bitmap, rows_without, tokenizer_path
 
 HUGE_ID = 2**60 + 1
 
@@ -87,3 +87,25 @@ def test_stages_leave_all_columns_alone(spark, stage):
     given = {r[0]: tuple(r) for r in docs.collect()}
     left = [tuple(r) for r in found.collect()]
     assert left and all(given[r[0]] == r for r in left)
+
+
+def test_only_possible_members_are_left_to_join(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "if(id % 7 = 0, null, concat('text ', id)) as text")
+    document = F.struct("doc_id", "text")
+    found = docs.where("doc_id % 100 = 0").select(document)
+    others, unsure = part_by_bitmap(docs, document, found)
+    assert others.where("doc_id % 100 = 0").isEmpty() and others.count() + unsure.count() == 20_000
+    assert 200 <= unsure.count() < 220
+    left = rows_without(docs, document, found)
+    assert left.columns == docs.columns and left.count() == 19_800 and left.where("doc_id % 100 = 0").isEmpty()
+
+
+def test_single_texts_are_not_shuffled(spark, capsys):
+    """A copy's text is joined with the kept one, and the long texts without a copy stay out of the joins."""
+    docs = spark.range(3_000).selectExpr("id as doc_id", "if(id < 20, 'copy', concat('text ', id)) as text")
+    single, copies = part_by_bitmap(docs, F.col("text"), docs.where("doc_id < 20").select("text"))
+    assert copies.where("text = 'copy'").count() == 20 and copies.count() < 30
+    single.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(19, 3_000))
