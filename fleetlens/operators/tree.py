@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import Bucketizer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, IndexToString, OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,7 +124,7 @@ def fit_probability_tree(
         F.col(label).cast("double").alias("_hit"), *(F.expr(number_sql(c)).alias(c) for c in numeric),
         *(F.expr(text_sql(c)).alias(c) for c in categorical),
     )
-    total, hits = points.agg(F.count("*"), F.sum("_hit")).first()
+    total, hits, *found = points.agg(F.count("*"), F.sum("_hit"), *(F.array_sort(F.collect_set(c)) for c in categorical)).first()
     if not total:
         raise ValueError("the tree has no rows to learn from")
     few = max(max_bins**2, 10_000)
@@ -132,8 +132,8 @@ def fit_probability_tree(
     cuts = {c: thresholds(sample[c].tolist(), min(max_bins, total) - 1) for c in numeric}
     cuts = {c: t for c, t in cuts.items() if t}
     features = [*cuts, *categorical]
-    indexer = StringIndexer(inputCols=list(categorical), outputCols=[f"_code_{c}" for c in categorical], stringOrderType="alphabetAsc").fit(points)
-    texts = dict(zip(categorical, indexer.labelsArray))
+    texts = dict(zip(categorical, found))
+    indexer = StringIndexerModel.from_arrays_of_labels(found, list(categorical), [f"_code_{c}" for c in categorical])
     coded = indexer.transform(points)
     if cuts:
         # A bucket begins at its lower edge, while a row equal to a threshold belongs below it.

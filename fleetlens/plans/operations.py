@@ -200,17 +200,24 @@ def trip_delay_score(trips: DataFrame, approx_accuracy: int | None = None) -> Da
 
 def summarize_delay_risk(scored: DataFrame) -> DataFrame:
     """Group trips by route, slot and bus; rank groups by mean risk and band them."""
-    agg = (
-        scored.filter(_keys_present(DELAY_KEYS))
-        .groupBy(*DELAY_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.avg("delay_minutes").alias("avg_delay_minutes"),
-            F.max("delay_minutes").alias("max_delay_minutes"),
-            F.count_if(F.col("high_delay")).alias("high_delay_count"),
-            F.avg("delay_risk_probability").alias("avg_delay_risk_probability"),
-            mode_of("delay_reason").alias("main_delay_reason"),
-        )
+    # Trips are first summed up per reason: counting reasons within a group would take a slower kind of aggregate.
+    by_reason = scored.filter(_keys_present(DELAY_KEYS)).groupBy(*DELAY_KEYS, "delay_reason").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("delay_minutes").cast("double")).alias("delay"),
+        F.count("delay_minutes").alias("delays"),
+        F.max("delay_minutes").alias("max_delay"),
+        F.count_if(F.col("high_delay")).alias("high"),
+        F.sum("delay_risk_probability").alias("risk"),
+        F.count("delay_risk_probability").alias("risks"),
+    )
+    reason = F.when(F.col("delay_reason").isNotNull(), F.struct((-F.col("trips")).alias("order"), "delay_reason"))
+    agg = by_reason.groupBy(*DELAY_KEYS).agg(
+        F.sum("trips").alias("trip_count"),
+        F.expr("sum(delay) / nullif(sum(delays), 0)").alias("avg_delay_minutes"),
+        F.max("max_delay").alias("max_delay_minutes"),
+        F.sum("high").alias("high_delay_count"),
+        F.expr("sum(risk) / nullif(sum(risks), 0)").alias("avg_delay_risk_probability"),
+        F.min(reason)["delay_reason"].alias("main_delay_reason"),
     )
     # Means are ranked at 12 decimals so that float summation order (which
     # differs between engines and partitionings) cannot reorder equal means.

@@ -127,3 +127,20 @@ def test_frequent_words_bounds(spark):
             assert key in got and r["count"] - 0.005 * r.W <= got[key].approx_count <= r["count"]
         if r["count"] < 0.005 * r.W:
             assert key not in got
+
+
+def test_delay_summary_counts_reasons_in_plain_aggregates(spark, capsys, monkeypatch):
+    rows = [("r", "n", "s", "f", d, why, d >= 30, p) for d, why, p in
+            [(40, "rain", 0.5), (10, "jam", 0.25), (10, "jam", 0.0), (0, "rain", 0.25), (20, None, 0.5), (20, None, 0.5), (5, None, 0.0)]]
+    rows += [("r", "n", "s", "g", None, None, False, None)]
+    trips = spark.createDataFrame(rows, "route_id string, route_name string, departure_slot string, fleet_id string, "
+                                        "delay_minutes long, delay_reason string, high_delay boolean, delay_risk_probability double")
+    found = {r.fleet_id: r for r in op.summarize_delay_risk(trips).collect()}
+    f, g = found["f"], found["g"]
+    assert (f.trip_count, f.avg_delay_minutes, f.max_delay_minutes, f.high_delay_count, f.main_delay_reason) == (7, 15.0, 40, 1, "jam")
+    assert f.avg_delay_risk_probability == pytest.approx(2 / 7)
+    assert (g.trip_count, g.avg_delay_minutes, g.avg_delay_risk_probability, g.main_delay_reason) == (1, None, None, None)
+    # Aggregates that keep objects for each group took most of the time over many trips.
+    monkeypatch.setattr(op, "global_row_number", lambda df, order, out: df.withColumn(out, F.lit(1)))
+    op.summarize_delay_risk(trips).explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
