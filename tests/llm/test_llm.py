@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import unicodedata
 import zlib
 from collections import Counter
@@ -451,3 +452,17 @@ def test_most_frequent_takes_equal_counts_together(spark):
     found = {most: sorted(r.n for r in perplexity.most_frequent(weights, most).collect()) for most in (0, 2, 5, 6, 100)}
     assert found == {0: [], 2: [9], 5: [7, 7, 9], 6: [4, 4, 4, 7, 7, 9], 100: [2, 4, 4, 4, 7, 7, 9]}
     assert perplexity.most_frequent(weights.limit(0), 5).count() == 0
+
+
+def test_spelling_levels_are_joined_without_further_tables():
+    size, rng = perplexity.SYMBOLS, np.random.default_rng(0)
+    levels = [(rng.random(size**k), rng.random(size ** (k - 1))) for k in (3, 2, 1)]
+    want = np.full(size, 1 / size)
+    for own, left in reversed(levels):
+        want = own + np.repeat(left, size) * np.resize(want, len(own))
+    table = levels[0][0].nbytes
+    tracemalloc.start()
+    found = perplexity.interpolate(levels)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found, np.log(want)) and most < table
